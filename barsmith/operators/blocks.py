@@ -113,3 +113,50 @@ def running_sum(df: DataFrame, value: Column | str, keys: Sequence[str], out: st
     return (df.join(offsets, on=[*keys, BLOCK], how="inner")
             .withColumn(out, F.col("_off") + F.sum("_v").over(within))
             .drop("_v", "_off"))
+
+
+def ensure_bucket(df: DataFrame, order_col: str = "timestamp",
+                  interval_col: str = "interval_") -> DataFrame:
+    if BUCKET in df.columns:
+        return df
+    interval = interval_col if interval_col in df.columns else F.lit(None).cast("string")
+    return df.withColumn(BUCKET, series_bucket(order_col, interval))
+
+
+def previous_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
+                    order_col: str = "timestamp") -> DataFrame:
+    """Add ``prev_<c>``: each column's value on the previous row of the series.
+
+    Rows are ordered within ``(series, bucket)``; the first row of a bucket
+    takes the last row of the previous non-empty bucket, found by a small
+    per-bucket aggregate. No task sees more than one bucket of a series.
+    """
+    keys = list(keys)
+    df = ensure_bucket(df, order_col)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
+    local = df.select("*", *[F.lag(c, 1).over(w).alias(f"_lag_{c}") for c in cols],
+                      F.row_number().over(w).alias("_pos"))
+    last = df.groupBy(*keys, BUCKET).agg(F.max_by(F.struct(*cols), order_col).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(BUCKET)
+    carry = last.select(*keys, BUCKET, F.lag("_last", 1).over(before).alias("_carry"))
+    joined = local.join(carry, on=[*keys, BUCKET], how="inner")
+    out = joined.select(
+        *[c for c in df.columns],
+        *[F.when(F.col("_pos") == 1, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
+          for c in cols])
+    return out
+
+
+def running_max(df: DataFrame, keys: Sequence[str], col: str, out: str,
+                order_col: str = "timestamp") -> DataFrame:
+    """Add ``out``: the running maximum of ``col`` up to each row of the series."""
+    keys = list(keys)
+    df = ensure_bucket(df, order_col)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn("_local_max", F.max(col).over(w))
+    per_bucket = df.groupBy(*keys, BUCKET).agg(F.max(col).alias("_bmax"))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*keys, BUCKET, F.max("_bmax").over(before).alias("_prior_max"))
+    return (local.join(prior, on=[*keys, BUCKET], how="inner")
+            .withColumn(out, F.greatest("_local_max", "_prior_max"))
+            .drop("_local_max", "_prior_max"))
