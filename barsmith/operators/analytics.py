@@ -50,8 +50,9 @@ def gaps(clean: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def daily_coverage(clean: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Bars per series and UTC day against the number a full day holds."""
-    expected = F.greatest(F.lit(1).cast("long"),
-                          F.floor(F.lit(86_400) / interval_seconds("interval_")).cast("long"))
+    width = interval_seconds("interval_")
+    expected = F.when(width.isNotNull(), F.greatest(F.lit(1).cast("long"),
+                                                    F.floor(F.lit(86_400) / width).cast("long")))
     return (clean.groupBy(*keys, "dt").agg(F.count(F.lit(1)).alias("n_bars"))
             .select(*keys, "dt", "n_bars", expected.alias("expected"),
                     (F.col("n_bars") / expected).alias("completeness")))

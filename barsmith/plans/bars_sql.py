@@ -73,25 +73,26 @@ RESAMPLE_HOURLY_BARS_SQL = ("WITH " + resample_cte("hourly", "1m", 3600, "1h", 6
                             + "\nSELECT * FROM hourly")
 
 
-def features_sql(bars_cte: str, bars_name: str) -> str:
-    return "WITH " + bars_cte + f""",
-s1 AS (
+def features_cte(bars_name: str, name: str = "features") -> str:
+    """CTEs computing the build_features columns of ``bars_name`` into ``name``."""
+    return f"""
+{name}_s1 AS (
     SELECT *, lag(close) OVER (PARTITION BY symbol, interval_ ORDER BY "timestamp") AS pc
     FROM {bars_name}
 ),
-s2 AS (
+{name}_s2 AS (
     SELECT *, (close - pc) / nullif(pc, 0) AS r1,
            CASE WHEN close - pc IS NOT NULL THEN greatest(close - pc, 0) END AS gain,
            CASE WHEN close - pc IS NOT NULL THEN greatest(pc - close, 0) END AS loss
-    FROM s1
+    FROM {name}_s1
 ),
-s3 AS (
+{name}_s3 AS (
     SELECT "timestamp", dt, symbol, interval_, close, r1,
            avg(close) OVER w24 AS sma_24, avg(close) OVER w96 AS sma_96,
            avg(gain) OVER w14 AS ag, avg(loss) OVER w14 AS al,
            stddev_samp(r1) OVER w30 AS vol_30,
            avg(close) OVER w12 - avg(close) OVER w26 AS macd_sma
-    FROM s2
+    FROM {name}_s2
     WINDOW w AS (PARTITION BY symbol, interval_ ORDER BY "timestamp"),
            w12 AS (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW),
            w14 AS (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
@@ -99,12 +100,18 @@ s3 AS (
            w26 AS (w ROWS BETWEEN 25 PRECEDING AND CURRENT ROW),
            w30 AS (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
            w96 AS (w ROWS BETWEEN 95 PRECEDING AND CURRENT ROW)
-)
-SELECT "timestamp", dt, symbol, interval_, close, r1, sma_24, sma_96,
-       100 - 100 / (1 + ag / nullif(al, 0)) AS rsi_14, vol_30, macd_sma,
-       avg(macd_sma) OVER (PARTITION BY symbol, interval_ ORDER BY "timestamp"
-                           ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) AS macd_signal_sma
-FROM s3"""
+),
+{name} AS (
+    SELECT "timestamp", dt, symbol, interval_, close, r1, sma_24, sma_96,
+           100 - 100 / (1 + ag / nullif(al, 0)) AS rsi_14, vol_30, macd_sma,
+           avg(macd_sma) OVER (PARTITION BY symbol, interval_ ORDER BY "timestamp"
+                               ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) AS macd_signal_sma
+    FROM {name}_s3
+)"""
+
+
+def features_sql(bars_cte: str, bars_name: str) -> str:
+    return "WITH " + bars_cte + "," + features_cte(bars_name) + "\nSELECT * FROM features"
 
 
 BUILD_FEATURES_SQL = features_sql(CLEAN_CTE, "clean")
