@@ -230,3 +230,13 @@ sh AS (SELECT g.feature, g.bin, t.n_valid, t.n_test,
        LEFT JOIN cnt ct ON ct.feature = g.feature AND ct.bin = g.bin AND ct.split = 'test')
 SELECT feature, n_valid, n_test, sum((pt - pv) * ln(pt / pv)) AS psi
 FROM sh WHERE n_valid > 0 AND n_test > 0 GROUP BY feature, n_valid, n_test"""
+
+STREAM_LATEST_BAR_SQL = "WITH " + CLEAN_CTE + """
+SELECT "timestamp", dt, open, high, low, close, volume, symbol, interval_
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, interval_ ORDER BY "timestamp" DESC) AS rn
+      FROM clean) WHERE rn = 1"""
+
+STREAM_RUNNING_OBV_SQL = "WITH " + FEATURES_PLUS_CTE + """
+SELECT symbol, interval_, "timestamp", obv
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, interval_ ORDER BY "timestamp" DESC) AS rn
+      FROM features_plus) WHERE rn = 1"""

@@ -69,3 +69,18 @@ def test_run_by_run_equals_one_pass(spark, data_root, scratch_dir):
     cols = ["symbol", "interval_", "timestamp", "open", "close", "volume", "valid_from",
             "valid_to", "scd_id"]
     assert sorted(stepwise.select(cols).collect()) == sorted(one_pass.select(cols).collect())
+
+
+def test_merging_loads_in_two_parts_equals_one_pass(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    raw = jobs.raw(spark, data_dir)
+    dates = sorted(r[0] for r in raw.select("run_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    first = h.merge_loads(spark.createDataFrame([], h.SNAPSHOT), raw.where(F.col("run_date") <= cut))
+    both = h.merge_loads(first, raw.where(F.col("run_date") > cut))
+    again = h.merge_loads(both, raw.where(F.col("run_date") > cut))   # a replay changes nothing
+    one_pass = h.snapshot_history(raw)
+    cols = ["symbol", "interval_", "timestamp", "valid_from", "valid_to", "scd_id", "updated_at"]
+    expect = sorted(one_pass.select(cols).collect())
+    assert sorted(both.select(cols).collect()) == expect
+    assert sorted(again.select(cols).collect()) == expect
