@@ -22,6 +22,8 @@ from barsmith.operators.blocks import (
     ROW,
     block_window,
     blocked,
+    cut_blocks,
+    number_rows,
     running_sum,
 )
 from barsmith.operators.indicators import (
@@ -100,3 +102,23 @@ def labels_table(clean: DataFrame, as_of: datetime | str, train_days: int = 365,
         time_split("timestamp", as_of, train_days, valid_days).alias("split"),
     )
     return labelled.select(*_names(LABELS))
+
+
+def features_since(clean: DataFrame, cutoff: datetime | str, keys: Sequence[str] = BAR_KEYS,
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """build_features rows with timestamp >= ``cutoff``, equal to a full rebuild.
+
+    Rows are numbered per series; only bars from ``FEATURES_HISTORY`` rows
+    before each series' first bar at or after the cutoff are kept as history,
+    so the window work covers the refreshed span, not the whole past.
+    """
+    keys = list(keys)
+    cutoff_us = to_epoch_micros(cutoff)
+    numbered = number_rows(clean.select("timestamp", "dt", *keys, "close", *_bucket_of(clean)), keys)
+    recent = F.unix_micros("timestamp") >= F.lit(cutoff_us)
+    first = numbered.where(recent).groupBy(*keys).agg(F.min(ROW).alias("_first"))
+    needed = (numbered.join(first, on=keys, how="inner")
+              .where(F.col(ROW) >= F.col("_first") - F.lit(FEATURES_HISTORY)).drop("_first"))
+    b = cut_blocks(needed, FEATURES_HISTORY, 0, rows_per_block)
+    f = features(b, block_window(keys), keep=("timestamp", "dt", *keys, *_INTERNAL))
+    return f.where(F.col(OWNED) & recent).select(*_names(FEATURES))

@@ -168,3 +168,6 @@ labels_out AS (
 )"""
 
 BUILD_LABELS_SQL = "WITH " + LABELS_CTE + "\nSELECT * FROM labels_out"
+
+REFRESH_FEATURES_INCREMENTAL_SQL = (BUILD_FEATURES_SQL
+                                    + "\nWHERE \"timestamp\" >= TIMESTAMP '2024-12-01 00:00:00'")
