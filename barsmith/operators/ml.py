@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ def training_rows(labels: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
 
 def direction_report(labels: DataFrame, features: Sequence[str] = FEATURES,
-                     max_iter: int = 50, reg: float = 0.0) -> DataFrame:
+                     max_iter: int = 25, reg: float = 0.0) -> DataFrame:
     """Per split: rows, share of up labels and accuracy of the fitted classifier."""
     rows = training_rows(labels, features).withColumn("label", F.col("target_up_1").cast("double"))
     train = rows.where(F.col("split") == "train")
@@ -42,11 +42,11 @@ def direction_report(labels: DataFrame, features: Sequence[str] = FEATURES,
         return stats.select("split", "n_rows", "base_rate",
                             F.lit(None).cast("double").alias("accuracy"))
     majority = 1.0 if train_stats["p"] >= 0.5 else 0.0
+    # Logistic regression standardises the features itself (``standardization``).
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg),
+                           regParam=reg, standardization=True),
     ])
     model = pipeline.fit(train)
     scored = model.transform(rows).select("split", "label", "prediction")

@@ -26,6 +26,7 @@ from barsmith.plans.bars import (
     hourly_clean,
 )
 from barsmith.schemas import CLEAN, FEATURES
+from barsmith.sinks.workspace import stage
 from barsmith.sources.tables import read_table
 
 SERIES = ["symbol", "interval_"]
@@ -235,7 +236,9 @@ def train_direction_classifier(spark: SparkSession, data_dir: str, as_of: str =
                                train_days: int = 200, valid_days: int = 60) -> DataFrame:
     """Fit a next-bar direction classifier on train; report rows, base rate and accuracy per split."""
     labels = labels_table(clean(spark, data_dir, bucketed=True), as_of, train_days, valid_days)
-    return direction_report(labels, PLUS_FEATURES)
+    rows = stage(spark, labels.select("split", "close_fwd1", "target_up_1", *PLUS_FEATURES),
+                 "direction_rows")
+    return direction_report(rows, PLUS_FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -243,14 +246,15 @@ def feature_drift(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
     labels = labels_table(clean(spark, data_dir, bucketed=True), as_of, TRAIN_DAYS, VALID_DAYS)
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"))
                       for c in PLUS_FEATURES])
-    long = (labels.where(F.col("split").isin("valid", "test"))
-            .select("split", F.explode(pairs).alias("_p"))
-            .select("split", "_p.feature", "_p.value").where(finite("value")))
+    long = stage(spark, labels.where(F.col("split").isin("valid", "test"))
+                 .select("split", F.explode(pairs).alias("_p"))
+                 .select("split", "_p.feature", "_p.value").where(finite("value")),
+                 "feature_drift_values")
     valid = long.where(F.col("split") == "valid")
-    edges = stats.nearest_rank_percentiles(valid, ["feature"], "value",
-                                           [i / 10 for i in range(1, 10)])
-    psi = stats.psi_by_bins(long, edges.select("feature", "edge"), "feature", "split", "value",
-                            "valid", "test")
+    deciles = [i / 10 for i in range(1, 10)]
+    edges = stats.nearest_rank_percentiles(valid, ["feature"], "value", deciles)
+    psi = stats.psi_by_bins(long, edges.select("feature", "p", "edge"), "feature", "split", "value",
+                            "valid", "test", n_edges=len(deciles))
     return psi.select("feature", F.col("n_expected").alias("n_valid"),
                       F.col("n_actual").alias("n_test"), "psi")
 

@@ -27,3 +27,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of ``name`` under :func:`work_root`."""
     return os.path.join(work_root(spark), "barsmith", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write ``df`` to a fresh folder under the shared work root and read it back.
+
+    Cuts the lineage of an intermediate result that several later steps read,
+    so it is computed once, and a lost executor recomputes only from the
+    stored files.
+    """
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
