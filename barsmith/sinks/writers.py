@@ -4,8 +4,8 @@
 * :func:`write_partitions` replaces only the partitions present in the data
   (dynamic partition overwrite), e.g. one ``as_of_date`` of a roll-up or the
   ``dt`` days an incremental refresh recomputed.
-* :func:`write_bars` partitions bars by ``dt`` and sorts each file by
-  series and time, so readers prune days and skip row groups by symbol.
+* :func:`write_bars` clusters bars by day, series and time (optionally
+  partitioned by ``dt``), so readers prune days and skip row groups by symbol.
 * :func:`append_rows` appends to a log, creating it when absent.
 * :func:`write_version` writes a new immutable version of a table and points
   a small pointer file at it, for tables that are read while being replaced.
@@ -50,15 +50,22 @@ def write_partitions(df: DataFrame, path: str, schema: StructType | None,
 
 
 def write_bars(df: DataFrame, path: str, schema: StructType | None = None,
-               keys: Sequence[str] = ("symbol", "interval_"), dynamic: bool = False) -> None:
-    """Write bars partitioned by ``dt``, sorted by series and time within each file.
-
-    Rows are routed by ``(dt, *keys)`` so one day of one series lands in one
-    file, and a day is spread over many tasks when it holds many series.
+               keys: Sequence[str] = ("symbol", "interval_"), dynamic: bool = False,
+               by_day: bool = True) -> None:
+    """Write bars clustered by series and time, optionally partitioned by ``dt``.
+
+    Rows are range-partitioned on ``(dt, *keys, timestamp)`` and sorted, so
+    each task writes a contiguous run of days and series: one day of one
+    series lands in one file, files come out sorted (row groups skip by
+    symbol and time), and Spark sizes the tasks from the data. Without
+    ``by_day`` the same clustering is written as one unpartitioned table.
     """
     df = _writer(df, schema, path)
-    laid_out = df.repartition("dt", *keys).sortWithinPartitions("dt", *keys, "timestamp")
-    w = laid_out.write.mode("overwrite").partitionBy("dt")
+    order = (["dt"] if by_day else []) + list(keys) + ["timestamp"]
+    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    w = laid_out.write.mode("overwrite")
+    if by_day:
+        w = w.partitionBy("dt")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
