@@ -137,3 +137,39 @@ def select_schema(df: DataFrame, schema) -> DataFrame:
 def raw_table(landing: DataFrame) -> DataFrame:
     """Raw bars in the declared raw-table column order."""
     return select_schema(raw_bars(landing), RAW)
+
+
+def filter_series(bars: DataFrame, symbols: Sequence[str] | None = None,
+                  intervals: Sequence[str] | None = None) -> DataFrame:
+    """Keep only the given symbols and intervals (all series when not given).
+
+    A plain ``isin`` on the series columns, so the filter reaches the scan.
+    """
+    if symbols is not None:
+        bars = bars.where(F.col("symbol").isin(list(symbols)))
+    if intervals is not None:
+        bars = bars.where(F.col("interval_").isin(list(intervals)))
+    return bars
+
+
+def filter_monotonic(bars: DataFrame, arrival_col: str | None = None,
+                     keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Drop rows whose time goes backwards within ``(dt, *keys)``.
+
+    Ordered by the bar time itself, as the cleaning step does by default,
+    only NULL times can go backwards, so this is a NULL filter. Given an
+    arrival-order column, a row is kept when its time is not earlier than
+    every time that arrived before it on the same day of the series.
+    """
+    present = bars.where(F.col("timestamp").isNotNull())
+    if arrival_col is None:
+        return present
+    w = (Window.partitionBy("dt", *keys).orderBy(arrival_col)
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return (present.withColumn("_running_max", F.max("timestamp").over(w))
+            .where(F.col("timestamp") >= F.col("_running_max")).drop("_running_max"))
+
+
+def sort_bars(bars: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Bars ordered by series and time (a global sort; only when a caller needs order)."""
+    return bars.orderBy(*keys, "timestamp")

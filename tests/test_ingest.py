@@ -92,3 +92,19 @@ def test_land_and_rerun_replaces_only_its_partitions(spark, data_root, scratch_d
     first_run = landed.select(F.min("run_date")).first()[0]
     jobs.write_landing(landed.where(F.col("run_date") == first_run), path)
     assert spark.read.parquet(path).count() == n
+
+
+def test_scan_landing_reads_back_landed_files(spark, data_root, scratch_dir):
+    from barsmith.sources.landing import scan_landing
+    data_dir = os.path.join(data_root, "sf0.01")
+    landed = jobs.land_kline_responses(spark, data_dir)
+    path = os.path.join(scratch_dir, "landing")
+    jobs.write_landing(landed, path)
+    scanned = scan_landing(spark, path)
+    assert scanned.columns == ["timestamp", "open", "high", "low", "close", "volume", "symbol",
+                               "interval", "source", "run_date", "file_row"]
+    cols = ["timestamp", "close", "symbol", "interval", "run_date"]
+    assert scanned.select(cols).exceptAll(landed.select(cols)).count() == 0
+    assert landed.select(cols).exceptAll(scanned.select(cols)).count() == 0
+    assert dict(scanned.groupBy("interval").count().collect()).keys() <= {"1m", "5m", "15m", "30m",
+                                                                          "1h", "4h", "1d"}
