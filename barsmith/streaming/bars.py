@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from barsmith.functions.columns import bucket_start
+from barsmith.functions.columns import bucket_start, utc_date
 from barsmith.operators.bars import BUCKET, drop_missing_prices, latest_per_bar, raw_bars
 from barsmith.operators.history import merge_loads
 from barsmith.operators.marts import features_plus_table
@@ -47,16 +47,23 @@ class CleanBarsStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.candidates = BatchLog(spark, os.path.join(root, "candidates"), CANDIDATE)
+        # Partitioned by day, so a batch can re-read just the days it touched.
+        self.candidates = BatchLog(spark, os.path.join(root, "candidates"), CANDIDATE,
+                                   partition_by=("dt",))
 
     def absorb(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's preferred copy of each bar; returns those rows."""
         best = latest_per_bar(raw_bars(landed)).drop(BUCKET)
         self.candidates.write(best, batch_id)
-        return self.candidates.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def clean(self, up_to: int | None = None) -> DataFrame:
-        survivors = latest_per_bar(self.candidates.read(up_to).drop("batch_id")).drop(BUCKET)
+        return (self.candidates.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+                .select(*CANDIDATE.fieldNames()))
+
+    def clean(self, up_to: int | None = None, days: list | None = None) -> DataFrame:
+        """Clean bars from the candidates of batches ``<= up_to`` (only ``days`` if given)."""
+        candidates = self.candidates.read(up_to)
+        if days is not None:
+            candidates = candidates.where(F.col("dt").isin(days))
+        survivors = latest_per_bar(candidates.drop("batch_id")).drop(BUCKET)
         return drop_missing_prices(survivors).select(*[f.name for f in CLEAN.fields])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +87,10 @@ class Resampled4hStream(CleanBarsStream):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         touched = (self.absorb(batch, batch_id).where(F.col("interval_") == "1h")
                    .select("symbol", bucket_start("timestamp", 14400).alias("timestamp")).distinct())
-        hourly = (self.clean(batch_id).where(F.col("interval_") == "1h")
+        # A 4-hour bucket never crosses a UTC day: re-read only the touched
+        # days (a short list, bounded by the days one load spans).
+        days = [r[0] for r in touched.select(utc_date("timestamp")).distinct().collect()]
+        hourly = (self.clean(batch_id, days).where(F.col("interval_") == "1h")
                   .withColumn("_b", bucket_start("timestamp", 14400))
                   .join(touched.withColumnRenamed("timestamp", "_b"), on=["symbol", "_b"],
                         how="left_semi")

@@ -29,18 +29,25 @@ BATCH = "batch_id"
 class BatchLog:
     """An append-only table with one folder per micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         path = os.path.join(self.root, f"{BATCH}={batch_id}")
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        if self.partition_by:
+            w = w.partitionBy(*self.partition_by)
+        w.parquet(path)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """All rows with their ``batch_id`` (those of batches ``<= up_to`` if given)."""
-        full = StructType(list(self.schema.fields)).add(BATCH, "long")
+        full = StructType([f for f in self.schema.fields if f.name not in self.partition_by]
+                          + [f for f in self.schema.fields if f.name in self.partition_by])
+        full = StructType(list(full.fields)).add(BATCH, "long")
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
