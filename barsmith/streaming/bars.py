@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from barsmith.functions.columns import bucket_start, utc_date
-from barsmith.operators.bars import BUCKET, drop_missing_prices, latest_per_bar, raw_bars
+from barsmith.operators.bars import BUCKET, drop_missing_prices, latest_per_bar, raw_bars, series_bucket
 from barsmith.operators.history import merge_loads
-from barsmith.operators.marts import features_plus_table
+from barsmith.operators.indicators import obv_step
 from barsmith.operators.resample import resample_bars
 from barsmith.schemas import BARS_RESAMPLED, CLEAN, LANDING, SNAPSHOT
 from barsmith.sinks.writers import current_version, write_version
@@ -147,13 +147,86 @@ class SeriesStream(CleanBarsStream):
         return rows.where(F.col(PRESENT)).select(*[f.name for f in self.out_schema.fields])
 
 
-class RunningObvStream(SeriesStream):
-    """Each series' on-balance volume at its latest clean bar."""
+_OBV_PARTS = StructType([
+    StructField("symbol", CLEAN["symbol"].dataType), StructField("interval_", CLEAN["interval_"].dataType),
+    StructField(BUCKET, LongType()),
+    StructField("first_ts", CLEAN["timestamp"].dataType), StructField("first_close", DoubleType()),
+    StructField("first_volume", DoubleType()), StructField("last_ts", CLEAN["timestamp"].dataType),
+    StructField("last_close", DoubleType()), StructField("inner_steps", DoubleType()),
+    StructField(PRESENT, BooleanType()),
+])
 
-    def compute(self, clean: DataFrame) -> DataFrame:
-        fp = features_plus_table(clean)
-        last = fp.groupBy(*SERIES).agg(F.max_by(F.struct("timestamp", "obv"), "timestamp").alias("_l"))
-        return last.select(*SERIES, F.col("_l.timestamp").alias("timestamp"), F.col("_l.obv").alias("obv"))
+
+class RunningObvStream(CleanBarsStream):
+    """Each series' on-balance volume at its latest clean bar, maintained per bucket.
+
+    OBV is a sum of per-bar steps, and a step needs only the previous bar.
+    The state keeps, per series bucket (about 1,440 bars), the sum of the
+    steps inside the bucket and the bucket's first and last bars; a batch
+    recomputes only the buckets it touched, reading only their days. The
+    series total adds each bucket's first step, taken against the last
+    close of the bucket before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.parts = BatchLog(spark, os.path.join(root, "obv_parts"), _OBV_PARTS)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        touched = (self.absorb(batch, batch_id)
+                   .select(*SERIES, series_bucket("timestamp", "interval_").alias(BUCKET)).distinct())
+        days = _bucket_days(touched.select("interval_", BUCKET).distinct().collect())
+        bars = (self.clean(batch_id, days)
+                .withColumn(BUCKET, series_bucket("timestamp", "interval_"))
+                .join(touched, on=[*SERIES, BUCKET], how="left_semi"))
+        w = Window.partitionBy(*SERIES, BUCKET).orderBy("timestamp")
+        stepped = bars.withColumn("_step", F.when(
+            F.row_number().over(w) > 1,
+            obv_step(F.col("close"), F.lag("close", 1).over(w), F.col("volume"))))
+        agg = stepped.groupBy(*SERIES, BUCKET).agg(
+            F.min_by(F.struct("timestamp", "close", "volume"), "timestamp").alias("_f"),
+            F.max_by(F.struct("timestamp", "close"), "timestamp").alias("_l"),
+            F.sum(F.coalesce("_step", F.lit(0.0))).alias("inner_steps"))
+        parts = agg.select(*SERIES, BUCKET, F.col("_f.timestamp").alias("first_ts"),
+                           F.col("_f.close").alias("first_close"), F.col("_f.volume").alias("first_volume"),
+                           F.col("_l.timestamp").alias("last_ts"), F.col("_l.close").alias("last_close"),
+                           "inner_steps", F.lit(True).alias(PRESENT))
+        out = (touched.join(parts, on=[*SERIES, BUCKET], how="left")
+               .withColumn(PRESENT, F.coalesce(F.col(PRESENT), F.lit(False))))
+        self.parts.write(out, batch_id)
+
+    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        super().run(source_path, max_files_per_trigger)
+        return self.table()
+
+    def table(self) -> DataFrame:
+        parts = latest_batch_rows(self.parts.read(), [*SERIES, BUCKET]).where(F.col(PRESENT))
+        w = Window.partitionBy(*SERIES).orderBy(BUCKET)
+        joined = parts.withColumn("_first_step", F.coalesce(
+            obv_step(F.col("first_close"), F.lag("last_close", 1).over(w), F.col("first_volume")),
+            F.lit(0.0)))
+        total = joined.groupBy(*SERIES).agg(
+            F.sum(F.col("inner_steps") + F.col("_first_step")).alias("obv"),
+            F.max("last_ts").alias("timestamp"))
+        return total.select(*[f.name for f in _SERIES_OUT.fields])
+
+
+def _bucket_days(buckets) -> list:
+    """UTC days covered by the given (interval_, bucket) pairs."""
+    import datetime as _dt
+
+    from barsmith.functions.columns import INTERVAL_SECONDS
+    from barsmith.operators.bars import BARS_PER_BUCKET
+
+    days = set()
+    epoch = _dt.date(1970, 1, 1)
+    for interval, bucket in buckets:
+        width = INTERVAL_SECONDS.get(interval, 60) * BARS_PER_BUCKET
+        first = (bucket * width) // 86_400
+        last = ((bucket + 1) * width - 1) // 86_400
+        for d in range(first, last + 1):
+            days.add(epoch + _dt.timedelta(days=d))
+    return sorted(days)
 
 
 class LatestBarStream(SeriesStream):
