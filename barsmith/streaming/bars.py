@@ -8,8 +8,9 @@ Landed files stream in (in run-date order, any batching). Every micro-batch:
    price. Later loads can thus revise or remove a bar, whatever the order
    batches arrive in.
 2. recomputes only what the batch touched: the 4-hour buckets its hourly
-   bars fall in, or the series it touched (running OBV, latest bar), and
-   writes them to an output log where the latest batch wins per key.
+   bars fall in, or the series buckets it touched (running OBV, latest bar),
+   reading only their days, and writes them to an output log where the
+   latest batch wins per key.
 
 All logs are written per batch in overwrite mode and the stream keeps a
 checkpoint, so a replayed batch changes nothing and a restart resumes.
@@ -116,37 +117,6 @@ _SERIES_OUT = StructType([
 ])
 
 
-class SeriesStream(CleanBarsStream):
-    """Per-series values recomputed for the series each batch touches."""
-
-    out_schema: StructType = _SERIES_OUT
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.out = BatchLog(spark, os.path.join(root, "series"), _with_flag(self.out_schema))
-
-    def compute(self, clean: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.absorb(batch, batch_id).select(*SERIES).distinct()
-        clean = self.clean(batch_id).join(touched, on=SERIES, how="left_semi")
-        values = self.compute(clean).withColumn(PRESENT, F.lit(True))
-        cols = [f.name for f in self.out_schema.fields if f.name not in SERIES]
-        out = (touched.join(values, on=SERIES, how="left")
-               .withColumn(PRESENT, F.coalesce(F.col(PRESENT), F.lit(False)))
-               .select(*SERIES, *cols, PRESENT))
-        self.out.write(out.select(*[f.name for f in self.out_schema.fields], PRESENT), batch_id)
-
-    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        super().run(source_path, max_files_per_trigger)
-        return self.table()
-
-    def table(self) -> DataFrame:
-        rows = latest_batch_rows(self.out.read(), SERIES)
-        return rows.where(F.col(PRESENT)).select(*[f.name for f in self.out_schema.fields])
-
-
 _OBV_PARTS = StructType([
     StructField("symbol", CLEAN["symbol"].dataType), StructField("interval_", CLEAN["interval_"].dataType),
     StructField(BUCKET, LongType()),
@@ -229,15 +199,49 @@ def _bucket_days(buckets) -> list:
     return sorted(days)
 
 
-class LatestBarStream(SeriesStream):
-    """Each series' newest clean bar."""
+_LATEST_PARTS = StructType([*CLEAN.fields, StructField(BUCKET, LongType()),
+                            StructField(PRESENT, BooleanType())])
+
+
+class LatestBarStream(CleanBarsStream):
+    """Each series' newest clean bar, kept as the newest bar per series bucket.
+
+    A batch recomputes the newest clean bar of only the buckets it touched
+    (reading their days); a bucket left without bars is marked absent, so a
+    removed newest bar exposes the one before it. The table is the newest
+    of each series' bucket rows.
+    """
 
-    out_schema = CLEAN
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.parts = BatchLog(spark, os.path.join(root, "latest_parts"), _LATEST_PARTS)
 
-    def compute(self, clean: DataFrame) -> DataFrame:
-        others = [c for c in clean.columns if c not in SERIES]
-        last = clean.groupBy(*SERIES).agg(F.max_by(F.struct(*others), "timestamp").alias("_l"))
-        return last.select(*SERIES, *[F.col("_l")[c].alias(c) for c in others])
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        touched = (self.absorb(batch, batch_id)
+                   .select(*SERIES, series_bucket("timestamp", "interval_").alias(BUCKET)).distinct())
+        days = _bucket_days(touched.select("interval_", BUCKET).distinct().collect())
+        bars = (self.clean(batch_id, days)
+                .withColumn(BUCKET, series_bucket("timestamp", "interval_"))
+                .join(touched, on=[*SERIES, BUCKET], how="left_semi"))
+        others = [f.name for f in CLEAN.fields if f.name not in SERIES]
+        newest = (bars.groupBy(*SERIES, BUCKET)
+                  .agg(F.max_by(F.struct(*others), "timestamp").alias("_n"))
+                  .select(*SERIES, BUCKET, *[F.col("_n")[c].alias(c) for c in others],
+                          F.lit(True).alias(PRESENT)))
+        out = (touched.join(newest, on=[*SERIES, BUCKET], how="left")
+               .withColumn(PRESENT, F.coalesce(F.col(PRESENT), F.lit(False))))
+        self.parts.write(out, batch_id)
+
+    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        super().run(source_path, max_files_per_trigger)
+        return self.table()
+
+    def table(self) -> DataFrame:
+        parts = latest_batch_rows(self.parts.read(), [*SERIES, BUCKET]).where(F.col(PRESENT))
+        others = [f.name for f in CLEAN.fields if f.name not in SERIES]
+        newest = parts.groupBy(*SERIES).agg(F.max_by(F.struct(*others), "timestamp").alias("_n"))
+        return newest.select(*[F.col("_n")[c].alias(c) if c not in SERIES else F.col(c)
+                               for c in CLEAN.fieldNames()])
 
 
 class SnapshotStream:
