@@ -8,9 +8,10 @@
 2. Equal sets are folded into one class, whatever their number.
 3. Bands of bins propose links between classes. Links chain classes into
    clusters, in which the exact sets are compared. A large cluster is cut into
-   blocks, and each pair of blocks is a task of its own.
-4. Every comparison returns a spanning forest of the links it confirmed, never
-   all pairs; the connected components of these are the groups.
+   blocks, which are compared within themselves first and then pair by pair.
+4. Every comparison returns only confirmed links between texts that were not
+   known to be connected, never all pairs. The connected components of these
+   links are the groups.
 """
 
 from __future__ import annotations
@@ -97,6 +98,24 @@ def confirmed_links(values: np.ndarray, first: np.ndarray, percent: int) -> list
     return links
 
 
+def joining(links: list[tuple[int, int]], groups: np.ndarray) -> list[tuple[int, int]]:
+    """The links that connect groups not connected by an earlier one."""
+    root = {g: g for g in groups.tolist()}
+
+    def find(g: int) -> int:
+        while root[g] != g:
+            root[g] = g = root[root[g]]
+        return g
+
+    kept = []
+    for a, b in links:
+        x, y = find(int(groups[a])), find(int(groups[b]))
+        if x != y:
+            root[x] = y
+            kept.append((a, b))
+    return kept
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, n_shingles, component_id and kept.
 
@@ -139,10 +158,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     clusters = connected_components(spark, proposed).join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
     clusters = stage(spark, clusters, "clusters")
     blocks = stage(spark, clusters.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")), "blocks")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = clusters.join(blocks, "component").withColumn("own", own).select(
-        F.col("node").alias("id"), "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    blocked = clusters.join(blocks, "component").select(
+        F.col("node").alias("id"), "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own"))
 
     def compare(rows: pa.Table) -> pa.Table:
         found, sizes = [], []
@@ -151,12 +168,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             found.append(values)
             sizes.append(np.diff(first))
         links = confirmed_links(np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), percent)
+        links = joining(links, rows["known"].to_numpy())
         ids = rows["id"].to_numpy()
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    links = texts.join(cells, "id").select("cell", "id", "text").groupBy("cell").applyInArrow(compare, "a long, b long")
+    def compared(cells: DataFrame) -> DataFrame:
+        rows = texts.join(cells, "id").select("cell", "id", "known", "text")
+        return stage(spark, rows.groupBy("cell").applyInArrow(compare, "a long, b long"), "links")
+
+    links = compared(blocked.select("id", F.col("id").alias("known"), F.xxhash64("component", "own").alias("cell")))
     groups = connected_components(spark, links)
+    if not blocks.where("blocks > 1").isEmpty():
+        known = blocked.where("blocks > 1").join(groups.select(F.col("node").alias("id"), F.col("component").alias("known")), "id", "left")
+        pairs = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other != own")
+        across = compared(pairs.select("id", F.coalesce("known", "id").alias("known"), F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+        groups = connected_components(spark, links.union(across))
     named = stage(spark, classes.join(groups, classes.id == groups.node, "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component")), "groups")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketched.drop("bands").join(named, ["set_a", "set_b"], "left").select(

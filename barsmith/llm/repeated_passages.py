@@ -89,7 +89,7 @@ def _occur_again(sent: pa.Table) -> pa.Table:
     parts = [np.frombuffer(x, np.uint64) for x in sent["hashes"].to_pylist()]
     values, counts = np.unique(np.concatenate(parts), return_counts=True)
     again = values[counts > 1]
-    back = [np.intersect1d(x, again).tobytes() for x in parts]
+    back = [np.unique(x[_among(x, again)]).tobytes() for x in parts]
     return pa.table({"chunk": sent["chunk"], "bucket": sent["bucket"], "hashes": pa.array(back, pa.binary())})
 
 

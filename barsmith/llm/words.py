@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: For words without punctuation: runs of ASCII letters, digits and non-ASCII characters.
+LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
 _FOLDED = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
 _BLOCK = 1 << 20
@@ -91,8 +93,8 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, size: int, second: boo
     return _range_hashes(hashes, starts, starts + size, _BASE + 2 * second)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """The words of each text; a null text has none."""
+def split_words(texts: pa.Array | pa.ChunkedArray, inside: np.ndarray = _IS_WORD) -> Words:
+    """The words of each text, as runs of the bytes that ``inside`` marks; a null text has none."""
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -100,7 +102,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     word = np.zeros(len(data) + 2, bool)
-    word[1:-1] = _IS_WORD[data]
+    word[1:-1] = inside[data]
     inner = offsets[:-1][np.diff(offsets) > 0]
     begins = word[1:-1] & ~word[:-2]
     begins[inner] = word[1:-1][inner]
