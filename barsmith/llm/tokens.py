@@ -19,6 +19,8 @@ REMEMBERED, LONG = 400_000, 60
 #: White space where a cut before each space would change the tokens.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
+#: Borders inside a piece that no token crosses: after a word, and after a single line feed before one.
+_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?\n])|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
 
 class Encoder:
@@ -50,11 +52,15 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set().union(*cut) - self.known.keys())
-        self.known.update(zip(new, self._ids(new), strict=True))
+        parts = [[x] if any(s in x for s in self.special) else _BORDER.split(x) for x in new]
+        unseen = list(set().union(*parts) - self.known.keys())
+        ids = dict(zip(unseen, self._ids(unseen), strict=True))
+        self.known.update((x, b"".join([ids[y] if y in ids else self.known[y] for y in ys])) for x, ys in zip(new, parts, strict=True))
+        self.known.update((x, y) for x, y in ids.items() if len(x) <= LONG)
         out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         for piece in new:
             if len(piece) > LONG:
-                del self.known[piece]
+                self.known.pop(piece)
         return out
 
 
