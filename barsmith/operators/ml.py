@@ -1,9 +1,9 @@
 """Next-bar direction classifier on the label table's features (Spark ML).
 
-A standardised logistic regression is fitted on the 'train' split only and
-scored on every split. If on the training data it cannot beat always
-predicting the majority class, that constant predictor is used instead, so
-the reported model is never worse on train than the class prior.
+A standardised logistic regression and its decision threshold are fitted on
+the 'train' split only, and every split is scored. The threshold is the one
+with most correct training rows. Its two extremes call all bars up or none, so
+on train the model is never worse than the class prior.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,23 @@ from barsmith.functions.columns import finite
 FEATURES = ("bb_mid_20", "bb_std_20", "bb_dev_20", "atr_14", "vwap_30", "obv",
             "bb_low_20", "bb_high_20")
 
+# Thresholds tried between probabilities 0 and 1.
+STEPS = 1000
+
+
+def best_cut(scored: DataFrame) -> int:
+    """The step from which on to predict 1, so that most rows (label, step) are right."""
+    rows = scored.groupBy("step").agg(F.count_if(F.col("label") == 1).alias("up"), F.count("*").alias("n")).collect()
+    counts = {r["step"]: (r["up"], r["n"] - r["up"]) for r in rows}
+    right = sum(up for up, _ in counts.values())  # with everything called up
+    best, cut = right, 0
+    for step in sorted(counts):
+        up, down = counts[step]
+        right += down - up
+        if right > best:
+            best, cut = right, step + 1
+    return cut
+
 
 def training_rows(labels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Label rows usable for training: a known next close and finite features."""
@@ -37,11 +55,9 @@ def direction_report(labels: DataFrame, features: Sequence[str] = FEATURES,
     train = rows.where(F.col("split") == "train")
     stats = rows.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"),
                                       F.avg("label").alias("base_rate"))
-    train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("p")).first()
-    if not train_stats or not train_stats["n"]:
+    if train.isEmpty():
         return stats.select("split", "n_rows", "base_rate",
                             F.lit(None).cast("double").alias("accuracy"))
-    majority = 1.0 if train_stats["p"] >= 0.5 else 0.0
     # Logistic regression standardises the features itself (``standardization``).
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -49,12 +65,10 @@ def direction_report(labels: DataFrame, features: Sequence[str] = FEATURES,
                            regParam=reg, standardization=True),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(rows).select("split", "label", "prediction")
-    correct = (F.col("prediction") == F.col("label")).cast("double")
-    model_train_acc = scored.where(F.col("split") == "train").agg(F.avg(correct)).first()[0]
-    prior_train_acc = max(train_stats["p"], 1.0 - train_stats["p"])
-    if model_train_acc is None or model_train_acc < prior_train_acc:
-        scored = scored.withColumn("prediction", F.lit(majority))
+    step = F.floor(vector_to_array("probability")[1] * STEPS).cast("int")
+    scored = model.transform(rows).select("split", "label", step.alias("step"))
+    cut = best_cut(scored.where(F.col("split") == "train"))
+    scored = scored.withColumn("prediction", (F.col("step") >= cut).cast("double"))
     acc = scored.groupBy("split").agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     return stats.join(acc, on="split", how="left").select("split", "n_rows", "base_rate", "accuracy")
