@@ -28,7 +28,7 @@ MAX_ATTEMPTS = 6
 BASE_DELAY_S = 1.0
 MAX_DELAY_S = 20.0
 RATE_LIMIT_EXTRA_S = 2.0
-BAR_LIMIT = 1000
+PAUSE_S = 0.15  # after each request that is done with
 
 Fetch = Callable[[dict, int], tuple]
 
@@ -46,7 +46,8 @@ def _response_id(order_id, symbol, start_ms, end_ms, attempt) -> int:
     return int.from_bytes(digest[:8], "big") & 0x7FFF_FFFF_FFFF_FFFF
 
 
-def _fetch_partition(fetch: Fetch, max_attempts: int, sleep: Callable[[float], None]):
+def _fetch_partition(fetch: Fetch, max_attempts: int, sleep: Callable[[float], None],
+                     retry_on: tuple[type[Exception], ...], keep_failed: bool):
     cols = [f.name for f in KLINE_RESPONSES.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,7 +58,7 @@ def _fetch_partition(fetch: Fetch, max_attempts: int, sleep: Callable[[float], N
                     requested_at = dt.datetime.now(dt.timezone.utc)
                     try:
                         status, body = fetch(request, attempt)
-                    except TimeoutError:
+                    except retry_on:
                         status, body = None, None
                     out.append({
                         "response_id": _response_id(request["order_id"], request["symbol"],
@@ -71,6 +72,9 @@ def _fetch_partition(fetch: Fetch, max_attempts: int, sleep: Callable[[float], N
                         break
                     if attempt < max_attempts:
                         sleep(backoff_delay(attempt, status))
+                    elif not keep_failed:
+                        raise RuntimeError(f"no answer after {attempt} attempts (last status {status}): {request}")
+                sleep(PAUSE_S)
             frame = pd.DataFrame(out, columns=cols)
             frame["http_status"] = frame["http_status"].astype("Int32")
             frame["attempt"] = frame["attempt"].astype("int32")
@@ -80,18 +84,17 @@ def _fetch_partition(fetch: Fetch, max_attempts: int, sleep: Callable[[float], N
 
 def fetch_klines(plan: DataFrame, fetch: Fetch, concurrency: int = 8,
                  max_attempts: int = MAX_ATTEMPTS,
-                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                 sleep: Callable[[float], None] = time.sleep,
+                 retry_on: tuple[type[Exception], ...] = (TimeoutError, ConnectionError),
+                 keep_failed: bool = False) -> DataFrame:
     """One exchange-response row per attempt for every planned chunk.
 
     ``concurrency`` tasks share the chunks, which bounds the number of
-    requests in flight against the exchange.
+    requests in flight against the exchange. Name the exceptions of your HTTP
+    client that are worth another attempt in ``retry_on``. A request without an
+    answer after all attempts fails the job, unless ``keep_failed`` asks for its
+    rows. Write the result to a table before landing it: every read of this
+    DataFrame sends the requests again.
     """
     routed = plan.repartition(concurrency, "order_id", "symbol", "chunk_no")
-    return routed.mapInPandas(_fetch_partition(fetch, max_attempts, sleep), KLINE_RESPONSES)
-
-
-def chunk_limit() -> int:
-    """Bars a single request may return."""
-    return BAR_LIMIT
-
-
+    return routed.mapInPandas(_fetch_partition(fetch, max_attempts, sleep, retry_on, keep_failed), KLINE_RESPONSES)
