@@ -70,11 +70,14 @@ def age_seconds(ts: Column, as_of: datetime | str) -> Column:
 
 
 def drawdowns(clean: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Largest peak-to-trough fall of close per series, with peak and trough times."""
+    """Largest peak-to-trough fall of close per series, with peak and trough times.
+
+    While the highest close so far is zero, there is nothing to fall from: the drawdown is 0.
+    """
     keys = list(keys)
     closes = clean.where(is_nan_safe_number("close")).select(*keys, "timestamp", "close")
     peaked = running_max(closes, keys, "close", "peak")
-    dd = peaked.withColumn("drawdown", F.col("close") / F.col("peak") - F.lit(1.0))
+    dd = peaked.withColumn("drawdown", F.coalesce(F.try_divide("close", "peak") - F.lit(1.0), F.lit(0.0)))
     trough = dd.groupBy(*keys).agg(
         F.min_by(F.struct("timestamp", "peak", "drawdown"),
                  F.struct("drawdown", "timestamp")).alias("_t"))

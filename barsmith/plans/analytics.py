@@ -113,13 +113,11 @@ def top_movers_daily(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 def top_turnover_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per day, the ten symbols with the largest traded value on hourly bars."""
     bars = hourly_clean(spark, data_dir).where(F.col("close").isNotNull() & F.col("volume").isNotNull())
-    # Summed exactly in DECIMAL so the total, and so the ranking of near-equal
-    # totals, does not depend on the order in which tasks add the bars.
-    # A NaN price or volume makes the day's turnover NaN, as a plain sum would.
-    value = F.col("close") * F.col("volume")
-    exact = F.sum(F.when(~F.isnan(value), value.cast("decimal(38,12)"))).cast("double")
+    # A symbol has few hourly bars a day. They are added up in order of size, so the total, and
+    # the ranking of near-equal totals, does not depend on which task adds what first.
+    values = F.array_sort(F.collect_list(F.col("close") * F.col("volume")))
     turnover = bars.groupBy("dt", "symbol").agg(
-        F.when(F.count_if(F.isnan(value)) > 0, F.lit(float("nan"))).otherwise(exact).alias("turnover"))
+        F.aggregate(values, F.lit(0.0), lambda total, value: total + value).alias("turnover"))
     return an.top_per_day(turnover, "turnover", n).select("dt", "rank", "symbol", "turnover")
 
 

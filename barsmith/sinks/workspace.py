@@ -1,8 +1,9 @@
 """Where jobs that must write (streams, builds) keep their tables.
 
-The shared folder is the cluster's ``spark.checkpoint.dir``; when that is not
-set, the session's warehouse folder is used. Each run takes its own
-sub-folder, so runs never clobber each other's tables.
+The shared folder is the cluster's ``spark.checkpoint.dir``. Without one, only
+a session on a single machine may use its warehouse folder: on a cluster each
+executor would write to its own disk. Each run takes its own sub-folder, so
+runs never clobber each other's tables.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    return spark.conf.get("spark.sql.warehouse.dir")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return spark.conf.get("spark.sql.warehouse.dir")
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -7,8 +7,8 @@
 * :func:`write_bars` clusters bars by day, series and time (optionally
   partitioned by ``dt``), so readers prune days and skip row groups by symbol.
 * :func:`append_rows` appends to a log, creating it when absent.
-* :func:`write_version` writes a new immutable version of a table and points
-  a small pointer file at it, for tables that are read while being replaced.
+* :func:`write_version` writes a new immutable version of a table, for tables
+  that are read while being replaced. The newest complete one is current.
 
 Every writer first checks the DataFrame against its declared schema, so a
 mismatch fails before anything is written.
@@ -20,7 +20,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.schemas import enforce_schema
@@ -78,25 +77,30 @@ def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> N
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, version: int,
                   schema: StructType | None = None) -> str:
-    """Write ``df`` as version ``version`` under ``root`` and mark it current.
+    """Write ``df`` as version ``version`` under ``root``; once complete, it is the current one.
 
     Earlier versions are left in place, so a reader of the current version is
     never disturbed by the write of the next one.
     """
     path = os.path.join(root, f"v={version:06d}")
     _writer(df, schema, path).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version, path)], "version INT, path STRING") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(root, "_current"))
     return path
 
 
 def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """The (version, path) last written by :func:`write_version`, if any."""
+    """The newest (version, path) under ``root`` that was written to its end, if any.
+
+    Spark adds a ``_SUCCESS`` file as its last step, so a version whose write
+    was stopped does not count, and the one before stays current.
+    """
+    from barsmith.sources.landing import list_tables
     from barsmith.sources.tables import path_exists
 
-    pointer = os.path.join(root, "_current")
-    if not path_exists(spark, pointer):
-        return None
-    row = spark.read.schema("version INT, path STRING").json(pointer).agg(
-        F.max_by("path", "version").alias("path"), F.max("version").alias("version")).first()
-    return (row["version"], row["path"]) if row and row["path"] else None
+    for path in sorted(list_tables(spark, root, prefix="v="), key=_version, reverse=True):
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
+            return _version(path), path
+    return None
+
+
+def _version(path: str) -> int:
+    return int(path.rpartition("v=")[2])

@@ -48,7 +48,7 @@ def bars_in_range(decoded: DataFrame) -> DataFrame:
 
 def first_seen(decoded: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per ``(*keys, open_ms)``: earliest request, then earliest payload position."""
-    w = Window.partitionBy(*keys, "open_ms").orderBy("requested_at", "response_id", "pos")
+    w = Window.partitionBy(*keys, "open_ms").orderBy("requested_at", "pos", "response_id")
     return (decoded.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators.backfill import plan_chunks
@@ -12,6 +13,7 @@ from barsmith.plans import incremental
 from barsmith.plans.bars_sql import REFRESH_FEATURES_INCREMENTAL_SQL
 from barsmith.plans.nightly import build_all
 from barsmith.schemas import BACKFILL_ORDERS, FEATURES
+from barsmith.sinks.writers import current_version, write_version
 from barsmith.sources.exchange import backoff_delay, fetch_klines
 from tests.oracle import assert_same_rows
 
@@ -62,7 +64,7 @@ def test_fetch_retries_with_backoff(spark):
             return 200, "[]"
         return (429 if attempt % 2 else 502), '{"code": -1}'
 
-    rows = fetch_klines(plan, fake, concurrency=2, sleep=lambda s: None).collect()
+    rows = fetch_klines(plan, fake, concurrency=2, sleep=lambda s: None, keep_failed=True).collect()
     by_symbol = {}
     for r in rows:
         by_symbol.setdefault(r["symbol"], []).append(r["http_status"])
@@ -70,3 +72,42 @@ def test_fetch_retries_with_backoff(spark):
     assert len(by_symbol["BADUSDT"]) == 6 and 200 not in by_symbol["BADUSDT"]
     assert backoff_delay(1, 502) == 1.0 and backoff_delay(10, 502) == 20.0
     assert backoff_delay(1, 429) == 3.0
+
+
+def test_refresh_after_the_nightly_build(spark, data_root, scratch_dir):
+    """Earlier days stay, whole days are replaced, and a day whose bars are gone is emptied."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    build_all(spark, data_dir, scratch_dir, store_failures=False)
+    path = os.path.join(scratch_dir, "features")
+    before = spark.read.schema(FEATURES).parquet(path).count()
+    gone = spark.read.schema(FEATURES).parquet(path).limit(1).drop("dt")
+    gone.write.parquet(os.path.join(path, "dt=2030-01-01"))
+    incremental.refresh_features_table(spark, data_dir, path, "2024-12-10T15:30:00Z")
+    table = spark.read.schema(FEATURES).parquet(path)
+    assert table.count() == before
+    assert table.where(F.col("dt") == "2030-01-01").count() == 0
+
+
+def test_fetch_retries_lost_connections_and_fails_without_answer(spark, scratch_dir):
+    plan = spark.createDataFrame([(1, "AUSDT", "1h", 0, 0, 1)],
+                                 "order_id long, symbol string, interval string, chunk_no int, start_ms long, end_ms long")
+
+    # A made-up exchange whose connection drops twice.
+    def flaky(request, attempt):
+        if attempt < 3:
+            raise ConnectionError
+        return 200, "[]"
+
+    assert fetch_klines(plan, flaky, sleep=lambda s: None).count() == 3
+    with pytest.raises(Exception, match="no answer after 6 attempts"):
+        fetch_klines(plan, lambda r, a: (502, ""), sleep=lambda s: None).collect()
+
+
+def test_current_version_is_the_newest_complete_one(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "history")
+    assert current_version(spark, root) is None
+    for version in (1, 2):
+        write_version(spark, spark.range(version), root, version)
+    os.makedirs(os.path.join(root, "v=000003"))  # as a stopped write leaves it
+    version, path = current_version(spark, root)
+    assert version == 2 and spark.read.parquet(path).count() == 2
