@@ -78,5 +78,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
         F.greatest(done.end, h.start + h["size"]).alias("end"),
         (done.n + F.greatest(h.start + h["size"] - F.greatest(done.end, h.start), F.lit(0))).alias("n")), lambda done: done.n)
     listed = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"]))))
-    return hits.select(F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), hit_words.cast("long").alias("n_hit"), listed.alias("items")).select(
+    judged = hits.select(F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), hit_words.cast("long").alias("n_hit"), listed.alias("items")).select(
         id_col, "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items", (F.col("n_hit") > 0).alias("contaminated"))
+    # Stored, because Spark would move a caller's filter on these columns to where it splits the text for each comparison.
+    return stage(spark, judged, "contamination")
