@@ -15,12 +15,12 @@ from functools import lru_cache
 import numpy as np
 
 #: Remembered pieces per Python worker; longer ones than ``LONG`` characters are encoded each time.
-REMEMBERED, LONG = 400_000, 60
+REMEMBERED, LONG = 1_500_000, 60
 #: White space where a cut before each space would change the tokens.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
 #: Borders inside a piece that no token crosses: after a word, and after a single line feed before one.
-_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?\n])|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
+_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-@\n])|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
 
 class Encoder:
@@ -39,8 +39,6 @@ class Encoder:
         return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _cut(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return [text]
         if not self.with_space:
             return text.split(" ")
         first, *rest = _SINGLE.split(text) if _RUN.search(text) else text.split(" ")
@@ -48,17 +46,19 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids without added special tokens; a null text has none."""
-        cut = [self._cut(text or "") for text in texts]
+        # The library finds special strings anywhere, so texts with one stay whole.
+        whole = [text for text in texts if text and any(s in text for s in self.special)]
+        encoded = dict(zip(whole, self._ids(whole), strict=True))
+        cut = [[] if text in encoded else self._cut(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        parts = [[x] if any(s in x for s in self.special) else _BORDER.split(x) for x in new]
-        unseen = list(set().union(*parts) - self.known.keys())
-        ids = dict(zip(unseen, self._ids(unseen), strict=True))
-        self.known.update((x, b"".join([ids[y] if y in ids else self.known[y] for y in ys])) for x, ys in zip(new, parts, strict=True))
-        self.known.update((x, y) for x, y in ids.items() if len(x) <= LONG)
-        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        for piece in new:
+        new = set().union(*cut) - self.known.keys()
+        parts = {x: _BORDER.split(x) for x in new}
+        unseen = list(set().union(*parts.values()) - self.known.keys())
+        self.known.update(zip(unseen, self._ids(unseen), strict=True))
+        self.known.update([(x, b"".join([self.known[y] for y in ys])) for x, ys in parts.items() if len(ys) > 1])
+        out = [encoded[text] if text in encoded else b"".join(map(self.known.__getitem__, pieces)) for text, pieces in zip(texts, cut, strict=True)]
+        for piece in new.union(unseen):
             if len(piece) > LONG:
                 self.known.pop(piece)
         return out
