@@ -65,6 +65,12 @@ def latest_per_series(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
 
 
+def last_rows(df: DataFrame, n: int, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each series' newest ``n`` rows; tasks drop older ones before the shuffle."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("timestamp").desc())
+    return df.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= n).drop("_back")
+
+
 def age_seconds(ts: Column, as_of: datetime | str) -> Column:
     return (F.lit(to_epoch_micros(as_of)) - F.unix_micros(ts)) / F.lit(1_000_000.0)
 

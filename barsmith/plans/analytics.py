@@ -10,7 +10,7 @@ from barsmith.operators import analytics as an
 from barsmith.operators import stats
 from barsmith.operators.bars import BUCKET
 from barsmith.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_window, blocked
-from barsmith.operators.indicators import FEATURES_HISTORY, features
+from barsmith.operators.indicators import FEATURES_HISTORY, FEATURES_PLUS_HISTORY, features
 from barsmith.operators.marts import features_plus_table, labels_table
 from barsmith.operators.ml import direction_report
 from barsmith.operators.resample import resample_bars
@@ -54,7 +54,8 @@ def latest_bar_per_series(spark: SparkSession, data_dir: str, as_of: str = AS_OF
 
 def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series at their latest bar: RSI, MACD, Bollinger bands, ATR and VWAP."""
-    c = clean(spark, data_dir, bucketed=True)
+    # No indicator at the latest bar looks back further than this.
+    c = an.last_rows(clean(spark, data_dir, bucketed=True), max(FEATURES_HISTORY, FEATURES_PLUS_HISTORY) + 1)
     f = an.latest_per_series(
         features_from(c).select(*SERIES, "timestamp", "close", "rsi_14", "macd_sma", "macd_signal_sma"))
     fp = an.latest_per_series(features_plus_table(c).select(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsmith.functions.columns import MICROS_PER_DAY
 from barsmith.functions.timeparse import to_epoch_micros
 from barsmith.operators import history as h
 from barsmith.plans.bars import raw
@@ -21,8 +23,10 @@ def snapshot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF_VIEW) -> DataFrame:
-    """Each bar as it was known at ``at``, from the revision history."""
-    return h.as_of(snapshot_bars(spark, data_dir), to_epoch_micros(at))
+    """Each bar as it was known at ``at``, from the history of the loads up to then."""
+    micros = to_epoch_micros(at)
+    loaded = raw(spark, data_dir).where(F.col("run_date") <= F.date_from_unix_date(F.lit(micros // MICROS_PER_DAY)))
+    return h.as_of(h.snapshot_history(loaded), micros)
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,9 +28,7 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
     landed = spark.read.schema(LANDED).option("basePath", root).parquet(root)
     return landed.select(
         *[F.col(f.name) for f in LANDING.fields if f.name not in ("file_row",)],
-        F.monotonically_increasing_id().alias("_id"), F.col("_metadata.file_path").alias("_file"),
-    ).withColumn("file_row", F.row_number().over(Window.partitionBy("_file").orderBy("_id")) - 1
-    ).drop("_id", "_file")
+        F.col("_metadata.row_index").cast(LANDING["file_row"].dataType).alias("file_row"))
 
 
 def list_tables(spark: SparkSession, root: str, name: str | None = None,

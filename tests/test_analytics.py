@@ -8,6 +8,8 @@ import os
 import duckdb
 import pytest
 
+from barsmith.operators import analytics as an
+from barsmith.operators import stats
 from barsmith.plans import analytics as jobs
 from barsmith.plans import analytics_sql as sql
 from barsmith.plans.bars_sql import CLEAN_CTE
@@ -112,3 +114,19 @@ def test_direction_classifier_laws(spark, data_root):
     t = rows["train"]
     assert t["accuracy"] >= max(t["base_rate"], 1 - t["base_rate"]) - 0.01
     assert not math.isnan(t["base_rate"])
+
+
+def test_percentiles_of_mostly_equal_values(spark):
+    values = [0.0] * 70 + [float(i) for i in range(1, 31)]
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 5.0)], "feature string, value double")
+    got = stats.nearest_rank_percentiles(rows, ["feature"], "value", [0.1, 0.7, 0.71, 1.0])
+    assert {(r.feature, r.p): (r.n, r.edge) for r in got.collect()} == {
+        ("a", 0.1): (100, 0.0), ("a", 0.7): (100, 0.0), ("a", 0.71): (100, 1.0), ("a", 1.0): (100, 30.0),
+        ("b", 0.1): (1, 5.0), ("b", 0.7): (1, 5.0), ("b", 0.71): (1, 5.0), ("b", 1.0): (1, 5.0)}
+
+
+def test_last_rows_keeps_the_newest_of_each_series(spark):
+    bars = spark.sql("SELECT s AS symbol, '1h' AS interval_, timestamp_seconds(3600 * i) AS timestamp, i "
+                     "FROM VALUES ('A', 5), ('B', 2) AS t(s, n) LATERAL VIEW explode(sequence(1, n)) AS i")
+    assert sorted((r.symbol, r.i) for r in an.last_rows(bars, 3).collect()) == [
+        ("A", 3), ("A", 4), ("A", 5), ("B", 1), ("B", 2)]
