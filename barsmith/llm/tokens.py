@@ -26,7 +26,8 @@ _BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-@\n])|(?<=\S\n)(?=[A-Za
 class Encoder:
     """``encode`` gives each text's ids as little-endian 32-bit integers."""
 
-    def __init__(self, tokenizer: bytes) -> None:
+    def __init__(self, tokenizer: bytes, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -50,7 +51,7 @@ class Encoder:
         whole = [text for text in texts if text and any(s in text for s in self.special)]
         encoded = dict(zip(whole, self._ids(whole), strict=True))
         cut = [[] if text in encoded else self._cut(text or "") for text in texts]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         new = set().union(*cut) - self.known.keys()
         parts = {x: _BORDER.split(x) for x in new}
@@ -65,9 +66,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer: bytes) -> Encoder:
+def encoder(tokenizer: bytes, remembered: int = REMEMBERED) -> Encoder:
     """The worker's encoder for a tokenizer file's content."""
-    return Encoder(tokenizer)
+    return Encoder(tokenizer, remembered)
 
 
 def read_bytes(path: str) -> bytes:
