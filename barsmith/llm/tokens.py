@@ -53,9 +53,10 @@ class Encoder:
         cut = [[] if text in encoded else self._cut(text or "") for text in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = set().union(*cut) - self.known.keys()
-        parts = {x: _BORDER.split(x) for x in new}
-        unseen = list(set().union(*parts.values()) - self.known.keys())
+        # A set less a dictionary's keys would walk through all of the keys.
+        new = {x for x in set().union(*cut) if x not in self.known}
+        parts = {x: _BORDER.split(x) for x in new if not x[1:].isalpha()}
+        unseen = [x for x in new.difference(parts).union(*parts.values()) if x not in self.known]
         self.known.update(zip(unseen, self._ids(unseen), strict=True))
         self.known.update([(x, b"".join([self.known[y] for y in ys])) for x, ys in parts.items() if len(ys) > 1])
         out = [encoded[text] if text in encoded else b"".join(map(self.known.__getitem__, pieces)) for text, pieces in zip(texts, cut, strict=True)]
