@@ -23,7 +23,9 @@ REMEMBERED = 700_000
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encode every text, append ``end_id`` and write (doc_id, start_in_file, token_ids) as ORC to ``path``.
+    """Encode every text, append ``end_id`` and write them as ORC to ``path``.
+
+    The columns are doc_id, start_in_file, n_tokens and token_ids.
 
     A null or empty text has just the end id. Rows that repeat an id, or have
     none, are documents of their own; null ids come first.
@@ -38,14 +40,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 ids = [x + end for x in encoder(tokenizer, REMEMBERED).encode(part["text"].to_pylist())]
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array(start + offsets[:-1]),
+                    part["doc_id"], pa.array(start + offsets[:-1]), pa.array(np.diff(offsets)),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))),
-                ], names=["doc_id", "start_in_file", "token_ids"])
+                ], names=["doc_id", "start_in_file", "n_tokens", "token_ids"])
                 start += int(offsets[-1])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (rows.mapInArrow(encode, "doc_id long, start_in_file long, token_ids array<int>").write
+    (rows.mapInArrow(encode, "doc_id long, start_in_file long, n_tokens long, token_ids array<int>").write
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
      .option("orc.create.index", "true").option("orc.row.index.stride", "1000").option("orc.compress", "zstd")
      .orc(path))
@@ -74,8 +76,8 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
 
     rows = stored.select("doc_id", "start_in_file", "token_ids", F.col("_metadata.file_path").alias("file")).mapInArrow(
         digest, "doc_id long, start_in_file long, file string, n_tokens long, ids_crc32 long")
-    files = stored.select("doc_id", F.size("token_ids").alias("n"), F.col("_metadata.file_path").alias("file")).groupBy("file").agg(
-        F.min("doc_id").alias("least"), F.sum("n").alias("n"))
+    files = stored.select("doc_id", "n_tokens", F.col("_metadata.file_path").alias("file")).groupBy("file").agg(
+        F.min("doc_id").alias("least"), F.sum("n_tokens").alias("n"))
     before = Window.orderBy(F.col("least").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     return rows.join(files, "file").select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")
