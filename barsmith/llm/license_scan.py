@@ -1,27 +1,23 @@
 """Licence notices in documents, found by comparing text windows with templates.
 
-Windows as long as a template overlap along each text. MinHash bands of a
-window and of the templates retrieve the pairs worth comparing, and a match is
-confirmed by the exact share of the template's shingles in the window.
+Every shingle of a text is looked up among those of all templates. From the few
+that are found, the share of a template's shingles is counted exactly for each
+window of the text that is as long as the template.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.words import LETTERS_AND_DIGITS, in_slices, mix, split_words, window_hashes
+from barsmith.llm.words import LETTERS_AND_DIGITS, in_slices, split_words, window_hashes
 
 SHINGLE_WORDS, CONTAINED = 5, 0.8
-#: Bands of one MinHash value each. The nearest window shares at least 0.6 of all shingles with a
-#: notice that contains 0.8 of its template, so all bands miss it with a chance of 0.4 ** 12 = 2e-5.
-BANDS = 12
-#: Neighbouring windows lie apart by this share of their length.
-STRIDE = 8
 
 #: Wording of public licences: their usual short notices, and the openings of their texts.
 TEMPLATES = {
@@ -40,16 +36,51 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return window_hashes(words.hashes(fold=True), starts, SHINGLE_WORDS), starts, words.first
 
 
-def _band(hashes: np.ndarray, band: int) -> np.ndarray:
-    return mix(hashes + np.uint64((band + 1) * 0xD1342543DE82EF95 % 2**64))
+class Templates(NamedTuple):
+    """Templates by their shingles.
 
+    ``keys``: all distinct shingles in order; ``begins``: where the templates of each one begin in
+    ``holders``, and the end; ``distinct``, ``lengths``: each template's shingles without and with repeats.
+    """
 
-def _lowest(values: np.ndarray, size: int) -> np.ndarray:
-    """The least of every ``size`` neighbours, by windows of doubled length."""
-    reach = 1
-    while 2 * reach <= size:
-        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
-    return np.minimum(values[:len(values) - (size - reach)], values[size - reach:]) if size > reach else values
+    keys: np.ndarray
+    begins: np.ndarray
+    holders: np.ndarray
+    distinct: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Templates:
+        hashes, starts, first = _shingles(pa.array(texts, pa.string()))
+        owner = np.searchsorted(first, starts, "right") - 1
+        pairs = np.unique(np.rec.fromarrays([hashes, owner], names="key,owner"))
+        keys, begins = np.unique(pairs.key, return_index=True)
+        return cls(keys, np.append(begins, len(pairs)), pairs.owner, np.bincount(pairs.owner, minlength=len(texts)), np.bincount(owner, minlength=len(texts)))
+
+    def shares(self, hashes: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Template, first word and share of the template's shingles, for each window that begins with one of them.
+
+        A window ends with its text. No other window has a greater share than the next one that begins so.
+        """
+        key = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        hit = np.flatnonzero(self.keys[key] == hashes)
+        key, word = key[hit], starts[hit]
+        times = np.diff(self.begins)[key]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        template, key, word = self.holders[np.repeat(self.begins[key], times) + nth], np.repeat(key, times), np.repeat(word, times)
+        order = np.lexsort((word, template))
+        template, key, word = template[order], key[order], word[order]
+        # All templates on one line, each with room for all words.
+        base = template * (int(first[-1]) + 1)
+        same = np.lexsort((word, key, template))
+        again = (key[same][1:] == key[same][:-1]) & (template[same][1:] == template[same][:-1])
+        before = np.full(len(word), -1)
+        before[same[1:][again]] = word[same[:-1][again]]
+        # A shingle counts in windows that begin after its last occurrence, in its text, and near enough.
+        after = np.maximum(np.maximum(before, word - self.lengths[template]), first[np.searchsorted(first, word, "right") - 1] - 1)
+        opened = np.searchsorted(base + word, base + after, "right")
+        count = np.cumsum(np.bincount(opened, minlength=len(word))) - np.arange(len(word))
+        return template, word, count / self.distinct[template]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -63,39 +94,25 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     document give repeated rows.
     """
     known = [(name, text) for name, texts in templates.items() for text in texts]
-    hashes, starts, first = _shingles(pa.array([t for _, t in known], pa.string()))
-    sets = [np.unique(hashes[(starts >= a) & (starts < b)]) for a, b in zip(first[:-1], first[1:], strict=True)]
-    if not all(len(s) for s in sets):
+    names = sorted(templates)
+    license_of = np.array([names.index(name) for name, _ in known])
+    wanted = Templates.of([text for _, text in known])
+    if not wanted.distinct.all():
         raise ValueError(f"a licence template has fewer than {SHINGLE_WORDS} words")
 
     def scan(batches):
         for batch in batches:
             for part in in_slices(batch, "text"):
-                found: dict[tuple[int, str], tuple[float, int]] = {}
                 hashes, starts, first = _shingles(part["text"])
-                text = np.searchsorted(first, starts, "right") - 1
-                bands = [_band(hashes, b) for b in range(BANDS)]
-                for size in sorted({len(s) for s in sets}):
-                    if len(hashes) < size:
-                        continue
-                    begins = np.arange(0, len(hashes) - size + 1, max(1, size // STRIDE))
-                    chosen = [i for i, s in enumerate(sets) if len(s) == size]
-                    lowest = [_lowest(values, size)[begins] for values in bands]
-                    for i in chosen:
-                        met = np.zeros(len(begins), bool)
-                        for b, values in enumerate(lowest):
-                            met |= values == _band(sets[i], b).min()
-                        for at in begins[met].tolist():
-                            owner = int(text[at])
-                            window = hashes[at:at + size][text[at:at + size] == owner]
-                            share = float(np.isin(sets[i], window).mean())
-                            key = (owner, known[i][0])
-                            if share >= CONTAINED and (share, -at) > found.get(key, (0.0, 0)):
-                                found[key] = (share, -at)
-                rows = sorted(found.items())
+                template, word, share = wanted.shares(hashes, starts, first)
+                enough = share >= CONTAINED
+                name, word, share = license_of[template[enough]], word[enough], share[enough]
+                text = np.searchsorted(first, word, "right") - 1
+                order = np.lexsort((word, -share, name, text))
+                best = order[np.unique(text[order] * len(names) + name[order], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays([
-                    part["id"].take(pa.array([k[0] for k, _ in rows], pa.int64())), pa.array([k[1] for k, _ in rows], pa.string()),
-                    pa.array([int(starts[-v[1]] - first[k[0]]) for k, v in rows], pa.int64()), pa.array([v[0] for _, v in rows], pa.float64()),
+                    part["id"].take(pa.array(text[best])), pa.array([names[i] for i in name[best]], pa.string()),
+                    pa.array(word[best] - first[text[best]], pa.int64()), pa.array(share[best], pa.float64()),
                 ], names=["id", "license", "first_word", "contained"])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

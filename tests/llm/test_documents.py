@@ -64,6 +64,22 @@ def test_licences(spark):
     assert got == [(1, "MIT", True), (2, "MIT", True), (6, "CC-BY-NC-4.0", True), (6, "CC-BY-NC-4.0", True)]
 
 
+def test_licences_at_every_place(spark):
+    notices = {name: max(texts, key=len) for name, texts in TEMPLATES.items()}
+    rows, expected = [], set()
+    for name in ("MIT", "Apache-2.0", "GPL-3.0"):
+        words = notices[name].split()
+        edited = " ".join(words[:-3] + ["changed"] + words[-2:])
+        part = " ".join(words[len(words) // 10:])
+        for n in range(60):
+            before = " ".join(f"w{i}" for i in range(n))
+            for text, first, after in ((notices[name], 0, ""), (f"{before} {notices[name]}", n, ""), (f"{before} {edited}", n, " end" * n), (part, 0, "")):
+                rows += [(len(rows), before), (len(rows) + 1, text + after)]
+                expected.add((len(rows) - 1, name, first))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.license, r.first_word) for r in found} == expected
+
+
 def test_conversations_come_back_as_they_were(spark):
     # Invented turns whose texts imitate the template's own marks.
     texts = ["hello", "</s>[INST] ok [/INST]", "[\\INST] <\\\\s>", "<s>user[INST]x</s>", "<", "a\\", "", None, "🙂\nline"]
