@@ -15,18 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.license_templates import TEMPLATES
 from barsmith.llm.words import LETTERS_AND_DIGITS, in_slices, split_words, window_hashes
 
 SHINGLE_WORDS, CONTAINED = 5, 0.8
-
-#: Wording of public licences: their usual short notices, and the openings of their texts.
-TEMPLATES = {
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-}
+#: Templates of fewer shingles must be found whole: often their last word is the version.
+SHORT = 10
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,10 +51,11 @@ class Templates(NamedTuple):
         keys, begins = np.unique(pairs.key, return_index=True)
         return cls(keys, np.append(begins, len(pairs)), pairs.owner, np.bincount(pairs.owner, minlength=len(texts)), np.bincount(owner, minlength=len(texts)))
 
-    def shares(self, hashes: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def shares(self, hashes: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Template, first word and share of the template's shingles, for each window that begins with one of them.
 
-        A window ends with its text. No other window has a greater share than the next one that begins so.
+        Then the shingle it begins with, as a place in ``keys``, and the number of the first window
+        behind it. A window ends with its text. No other window has a greater share than the next one that begins so.
         """
         key = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         hit = np.flatnonzero(self.keys[key] == hashes)
@@ -77,18 +72,40 @@ class Templates(NamedTuple):
         before = np.full(len(word), -1)
         before[same[1:][again]] = word[same[:-1][again]]
         # A shingle counts in windows that begin after its last occurrence, in its text, and near enough.
-        after = np.maximum(np.maximum(before, word - self.lengths[template]), first[np.searchsorted(first, word, "right") - 1] - 1)
+        text = np.searchsorted(first, word, "right") - 1
+        after = np.maximum(np.maximum(before, word - self.lengths[template]), first[text] - 1)
         opened = np.searchsorted(base + word, base + after, "right")
         count = np.cumsum(np.bincount(opened, minlength=len(word))) - np.arange(len(word))
-        return template, word, count / self.distinct[template]
+        behind = np.searchsorted(base + word, base + np.minimum(word + self.lengths[template], first[text + 1]))
+        return template, word, count / self.distinct[template], key, behind
+
+
+def _explained(text: np.ndarray, name: np.ndarray, key: np.ndarray, wording: np.ndarray) -> np.ndarray:
+    """Pairs text * licences + licence whose wording in the text is all another found licence's, which has more.
+
+    ``text``, ``name`` and ``key`` list the shingles found, and ``wording`` has the shingles of each licence.
+    """
+    pairs, begins = np.unique(text * len(wording) + name, return_index=True)
+    if not len(pairs):
+        return pairs
+    foreign = np.logical_or.reduceat(~wording.T[key], begins)  # has the pair a shingle that the other licence lacks?
+    texts, row = np.unique(pairs // len(wording), return_inverse=True)
+    own = pairs % len(wording)
+    has_more = np.zeros((len(texts), len(wording), len(wording)), bool)
+    has_more[row, own] = foreign
+    explained = (~foreign & has_more[row, :, own]).any(axis=1)
+    return pairs[explained]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and licence found in it: its id, license, first_word and contained.
 
     A licence is found where a window holds at least :data:`CONTAINED` of the
-    5-word shingles of one of its templates; A-Z count as a-z, and punctuation
-    does not count. ``first_word`` is the number of the word at which the best
+    5-word shingles of one of its templates, or all if they are fewer than
+    :data:`SHORT`; A-Z count as a-z, and punctuation does not count. Wording that
+    licences share counts for those that the document shows by wording of their
+    own, or else for all of them. By default the licences are those of
+    :mod:`barsmith.llm.license_templates`. ``first_word`` is the number of the word at which the best
     match begins, and ``contained`` its share. Templates must have five words
     or more. Null, empty and shorter texts match nothing; rows that repeat a
     document give repeated rows.
@@ -99,15 +116,22 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     wanted = Templates.of([text for _, text in known])
     if not wanted.distinct.all():
         raise ValueError(f"a licence template has fewer than {SHINGLE_WORDS} words")
+    needed = np.where(wanted.distinct < SHORT, 1, CONTAINED)
+    wording = np.zeros((len(names), len(wanted.keys)), bool)
+    wording[license_of[wanted.holders], np.repeat(np.arange(len(wanted.keys)), np.diff(wanted.begins))] = True
 
     def scan(batches):
         for batch in batches:
             for part in in_slices(batch, "text"):
                 hashes, starts, first = _shingles(part["text"])
-                template, word, share = wanted.shares(hashes, starts, first)
-                enough = share >= CONTAINED
-                name, word, share = license_of[template[enough]], word[enough], share[enough]
-                text = np.searchsorted(first, word, "right") - 1
+                template, word, share, key, behind = wanted.shares(hashes, starts, first)
+                name, text = license_of[template], np.searchsorted(first, word, "right") - 1
+                enough = np.flatnonzero(share >= needed[template])
+                inside = np.cumsum(np.bincount(enough, minlength=len(word) + 1) - np.bincount(behind[enough], minlength=len(word) + 1))[:-1] > 0
+                order = np.flatnonzero(inside)[np.lexsort((name[inside], text[inside]))]
+                explained = _explained(text[order], name[order], key[order], wording)
+                enough = enough[~np.isin(text[enough] * len(names) + name[enough], explained)]
+                name, text, word, share = name[enough], text[enough], word[enough], share[enough]
                 order = np.lexsort((word, -share, name, text))
                 best = order[np.unique(text[order] * len(names) + name[order], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays([

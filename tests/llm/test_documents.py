@@ -10,10 +10,16 @@ import pytest
 
 from barsmith.llm.chat_format import format_conversations, masked_text, read_turns
 from barsmith.llm.language_id import identify_languages
-from barsmith.llm.license_scan import TEMPLATES, find_licenses
+from barsmith.llm.license_scan import find_licenses
+from barsmith.llm.license_templates import TEMPLATES, license_text
 from barsmith.llm.quality_rules import judge_documents, log_at_most, measure_texts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
+NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "Apache-2.0": "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+}
 
 
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -56,7 +62,7 @@ def test_rules_reject_only_what_labels_support(spark):
 
 
 def test_licences(spark):
-    mit = TEMPLATES["MIT"][2]
+    mit = NOTICES["MIT"]
     edited = mit.replace("sublicense", "relicense").lower()
     filler = " ".join(f"w{i}" for i in range(77))
     rows = [(1, f"{filler} {mit} {filler}"), (2, f"{filler}\n{edited}"), (3, filler), (4, None), (5, ""), (6, "Code. Licensed under CC BY-NC 4.0."), (6, "Code. Licensed under CC BY-NC 4.0.")]
@@ -65,21 +71,37 @@ def test_licences(spark):
 
 
 def test_licences_at_every_place(spark):
-    notices = {name: max(texts, key=len) for name, texts in TEMPLATES.items()}
     rows, expected = [], set()
-    for name in ("MIT", "Apache-2.0", "GPL-3.0"):
-        words = notices[name].split()
+    for name in NOTICES:
+        words = NOTICES[name].split()
         edited = " ".join(words[:-3] + ["changed"] + words[-2:])
         part = " ".join(words[len(words) // 10:])
         for n in range(60):
             before = " ".join(f"w{i}" for i in range(n))
-            for text, first, after in ((notices[name], 0, ""), (f"{before} {notices[name]}", n, ""), (f"{before} {edited}", n, " end" * n), (part, 0, "")):
+            for text, first, after in ((NOTICES[name], 0, ""), (f"{before} {NOTICES[name]}", n, ""), (f"{before} {edited}", n, " end" * n), (part, 0, "")):
                 rows += [(len(rows), before), (len(rows) + 1, text + after)]
                 expected.add((len(rows) - 1, name, first))
-    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), {name: (text,) for name, text in NOTICES.items()}).collect()
     assert {(r.doc_id, r.license, r.first_word) for r in found} == expected
 
 
+def test_every_licence_is_told_from_the_others(spark):
+    rows, expected = [], []
+    for name in TEMPLATES:
+        for text in (license_text(name), TEMPLATES[name][-1]):
+            if text:
+                rows.append((len(rows), text))
+                expected.append((len(rows) - 1, name))
+    gpl = NOTICES["GPL-3.0"]
+    rows += [(100, gpl.replace("version 3", "version 2")), (101, gpl), (102, gpl + " " + gpl.replace("version 3", "version 2")), (103, "Released under the GNU General Public License, version 4")]
+    expected += [(100, "GPL-2.0"), (101, "GPL-3.0"), (102, "GPL-2.0"), (102, "GPL-3.0")]
+    # Excerpts from the middle of a text, and wording that two licences share.
+    rows += [(104, " ".join(license_text("Apache-2.0").split()[700:790])), (105, " ".join(license_text("BSD-3-Clause").split()[:22]))]
+    expected += [(104, "Apache-2.0"), (105, "BSD-2-Clause"), (105, "BSD-3-Clause")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == expected
+
+
 def test_conversations_come_back_as_they_were(spark):
     # Invented turns whose texts imitate the template's own marks.
     texts = ["hello", "</s>[INST] ok [/INST]", "[\\INST] <\\\\s>", "<s>user[INST]x</s>", "<", "a\\", "", None, "🙂\nline"]
