@@ -33,21 +33,23 @@ def _share(part: str, whole: str) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """The measure of each rule, from the columns of :func:`measure_texts`."""
-    return {"symbols": _share("n_symbols", "word_chars"), "repeated_words": _share("n_repeat_words", "n_words"), "repeated_lines": _share("n_dup_lines", "n_words")}
+    """The measure of each rule, from the columns of :func:`measure_texts` with lines."""
+    return {"symbols": _share("n_symbols", "word_chars"), "repeated_words": _share("n_repeat_words", "n_words"), "repeated_lines": _share("n_dup_lines", "n_lines")}
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
 
 
-def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_lines: bool = False) -> DataFrame:
     """Per document: n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
     Characters are code points. A line counts as repeated if it has a word and
     equals an earlier line; a word, if it lies in a 5-word window that the text
-    holds twice or more. A null text counts as empty, with zeros.
+    holds twice or more. A null text counts as empty, with zeros. ``with_lines``
+    adds n_lines, the lines that have a word.
     """
+    names = (*_MEASURES, "n_lines") if with_lines else _MEASURES
 
     def measure(batches):
         for batch in batches:
@@ -68,11 +70,11 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 np.add.at(edge, again, 1)
                 np.add.at(edge, again + 5, -1)
                 covered = np.concatenate([[0], np.cumsum(np.cumsum(edge[:-1]) > 0)])
-                columns = (np.diff(words.first), _per_text(leads & (np.cumsum(inside[:-1]) > 0), words.offsets), _per_text(_SYMBOLS[words.data], words.offsets), [len(x) - len(set(x)) for x in lines], np.diff(covered[words.first]))
-                yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, pa.int64()) for c in columns)], names=["id", *_MEASURES])
+                columns = (np.diff(words.first), _per_text(leads & (np.cumsum(inside[:-1]) > 0), words.offsets), _per_text(_SYMBOLS[words.data], words.offsets), [len(x) - len(set(x)) for x in lines], np.diff(covered[words.first]), [len(x) for x in lines])[:len(names)]
+                yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, pa.int64()) for c in columns)], names=["id", *names])
 
     kind = dict(docs.dtypes)[id_col]
-    measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(measure, f"id {kind}, " + ", ".join(f"{m} long" for m in _MEASURES))
+    measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(measure, f"id {kind}, " + ", ".join(f"{m} long" for m in names))
     return measured.withColumnRenamed("id", id_col)
 
 
@@ -116,7 +118,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang
     """
     spark = docs.sparkSession
     key = F.struct(F.col(id_col).alias("id"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))
-    measured = stage(spark, measure_texts(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text"), "measures")
+    measured = stage(spark, measure_texts(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", with_lines=True), "measures")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = measured.select("key.id", "key.stratum", *_MEASURES, failed.alias("base_failed"), *(c.alias(n) for n, c in rules().items()))
     known = labels.where("quality in (0, 1)").groupBy(F.col(id_col).alias("id")).agg((F.min("quality") == 1).alias("good"))

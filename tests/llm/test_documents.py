@@ -61,6 +61,15 @@ def test_rules_reject_only_what_labels_support(spark):
     assert got[5001].base_failed and not got[5001].kept and got[5002].base_failed
 
 
+def test_repeated_lines_decide(spark):
+    line = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    good = "\n".join(line(i) for i in range(4))
+    bad = "\nread more\n".join(line(i) for i in range(5))
+    docs = spark.createDataFrame([(i, bad if i % 3 == 0 else good, "en") for i in range(3000)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(2400)], "doc_id long, quality int")
+    assert all(r.kept == (r.doc_id % 3 != 0) and not r.base_failed for r in judge_documents(docs, labels).collect())
+
+
 def test_licences(spark):
     mit = NOTICES["MIT"]
     edited = mit.replace("sublicense", "relicense").lower()
