@@ -23,8 +23,8 @@ from barsmith.sinks.workspace import stage
 
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
-#: Longest piece used, and the length at which long words are cut.
-PIECE_CHARS, WORD_CHARS = 8, 24
+#: Length at which long words are cut; longer pieces cannot occur.
+WORD_CHARS = 24
 #: Documents per language that the fit looks at, and its rounds.
 FIT_DOCUMENTS, FIT_ROUNDS = 500, 3
 #: Probability of a character that no piece covers, and the count that every piece has from the start.
@@ -32,10 +32,10 @@ UNKNOWN, PRIOR = 1e-7, 0.01
 REMEMBERED = 300_000
 
 
-def _keys(chars: np.ndarray) -> list[np.ndarray]:
-    """For words of equal length, as rows of code points: hashes of their substrings, by length less one."""
+def _keys(chars: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For words of equal length, as rows of code points: hashes of their substrings up to a length, by length less one."""
     out, key = [], np.zeros(chars.shape, np.uint64)
-    for n in range(min(PIECE_CHARS, chars.shape[1])):
+    for n in range(min(longest, chars.shape[1])):
         key = mix(key[:, :chars.shape[1] - n] + chars[:, n:] + np.uint64(1))
         out.append(key)
     return out
@@ -62,9 +62,10 @@ class Pieces:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = {library.id_to_piece(i).lower() for i in range(library.get_piece_size()) if not library.is_byte(i)}
         by_length: dict[int, list[str]] = {}
-        for piece in sorted(p for p in pieces if len(p) <= PIECE_CHARS and LETTERS.fullmatch(p.removeprefix(START) or "a")):
+        for piece in sorted(p for p in pieces if len(p) <= WORD_CHARS and LETTERS.fullmatch(p.removeprefix(START) or "a")):
             by_length.setdefault(len(piece), []).append(piece)
-        self.keys = np.sort(np.concatenate([_keys(_chars(group))[-1][:, 0] for group in by_length.values()]))
+        self.longest = max(by_length)
+        self.keys = np.sort(np.concatenate([_keys(_chars(group), n)[-1][:, 0] for n, group in by_length.items()]))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Numbers of the pieces; one more than the last for other strings."""
@@ -73,7 +74,7 @@ class Pieces:
 
     def sums(self, words: list[str], probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
         """Forward and backward sums of words of equal length, the pieces found in them, and the table with added rows."""
-        found = [self.find(k) for k in _keys(_chars(words))]
+        found = [self.find(k) for k in _keys(_chars(words), self.longest)]
         unknown = len(self.keys) + 1
         found[0] = np.where(found[0] == len(self.keys), unknown, found[0])  # any character may stand alone
         table = np.vstack([probabilities, np.zeros(probabilities.shape[1]), np.full(probabilities.shape[1], UNKNOWN)])

@@ -6,10 +6,11 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 
 from barsmith.llm.chat_format import format_conversations, masked_text, read_turns
-from barsmith.llm.language_id import identify_languages
+from barsmith.llm.language_id import Pieces, identify_languages
 from barsmith.llm.license_scan import find_licenses
 from barsmith.llm.license_templates import TEMPLATES, license_text
 from barsmith.llm.quality_rules import judge_documents, log_at_most, measure_texts
@@ -39,6 +40,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in unknown} == {"und"}
 
 
+@pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
+def test_long_pieces_count():
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        pieces = Pieces(file.read())
+    # If all pieces are equally likely, a word that is a piece itself has at least that probability.
+    share = 1 / len(pieces.keys)
+    for word in ("▁register", "▁preference"):
+        assert pieces.sums([word], np.full((len(pieces.keys), 1), share))[0][-1][0, 0] >= share
+
+
 def test_text_measures(spark):
     rows = [(1, "a b c d e f a b c d e\n# x\n# x\n \n \n"), (2, None), (3, ""), (4, "é$ é$")]
     got = {r.doc_id: tuple(r)[1:] for r in measure_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
