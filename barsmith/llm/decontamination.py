@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barsmith.sinks.workspace import stage
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: ASCII other than digits and letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rows of the benchmark side up to which it is sent to all executors; larger ones are joined by shuffling.
@@ -24,7 +24,7 @@ BROADCAST_ROWS = 200_000
 
 def text_words(text: Column) -> Column:
     """Runs of digits, letters and non-ASCII characters, A-Z in lower case; none for a null text."""
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _BETWEEN), "")
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), _BETWEEN), "")
 
 
 def item_windows(items: DataFrame, window_words: int, item_col: str, text_col: str) -> DataFrame:

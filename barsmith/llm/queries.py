@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import decontamination, language_id, license_scan
+from barsmith.llm import decontamination, language_id, license_scan, merkle_manifest, page_text
 from barsmith.llm import near_duplicates as near
 from barsmith.llm import packing
 from barsmith.llm import quality_rules as quality
 from barsmith.llm import repeated_passages as passages
 from barsmith.llm import token_counts as counts
 from barsmith.llm import token_files as files
+from barsmith.llm import whitening
 from barsmith.sinks.workspace import new_run_dir
 
 #: White space between words, as Java's regular expressions name it.
@@ -82,3 +83,20 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose notices documents carry, one row per document and licence."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_texts(_table(spark, data_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along the four components with most variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), components=4)
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, tried on a third of them with their capitals made small."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(changed, F.translate("text", decontamination.UPPER, decontamination.LOWER)).otherwise(F.col("text"))
+    return merkle_manifest.verify_rows(_table(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
