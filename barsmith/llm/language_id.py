@@ -10,7 +10,7 @@ the same sums from both ends of a word.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.words import in_slices, mix
+from barsmith.llm.worker_memory import kept
 from barsmith.sinks.workspace import stage
 
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
-#: Length at which long words are cut; longer pieces cannot occur.
-WORD_CHARS = 24
 #: Documents per language that the fit looks at, and its rounds.
 FIT_DOCUMENTS, FIT_ROUNDS = 500, 3
 #: Probability of a character that no piece covers, and the count that every piece has from the start.
@@ -32,13 +31,12 @@ UNKNOWN, PRIOR = 1e-7, 0.01
 REMEMBERED = 300_000
 
 
-def _keys(chars: np.ndarray, longest: int) -> list[np.ndarray]:
-    """For words of equal length, as rows of code points: hashes of their substrings up to a length, by length less one."""
-    out, key = [], np.zeros(chars.shape, np.uint64)
+def _keys(chars: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For words of equal length, as rows of code points: hashes of their substrings, by length up to ``longest``."""
+    key = np.zeros(chars.shape, np.uint64)
     for n in range(min(longest, chars.shape[1])):
         key = mix(key[:, :chars.shape[1] - n] + chars[:, n:] + np.uint64(1))
-        out.append(key)
-    return out
+        yield key
 
 
 def _chars(words: list[str]) -> np.ndarray:
@@ -46,11 +44,8 @@ def _chars(words: list[str]) -> np.ndarray:
 
 
 def _text_words(text: str | None) -> list[str]:
-    """Words in lower case, cut to a bounded length, each piece of the first part knowing that it begins a word."""
-    words = [START + w for w in LETTERS.findall((text or "").lower())]
-    if max(map(len, words), default=0) > WORD_CHARS:
-        words = [w[i:i + WORD_CHARS] for w in words for i in range(0, len(w), WORD_CHARS)]
-    return words
+    """Words in lower case, each beginning with a mark, so that pieces know where a word begins."""
+    return [START + w for w in LETTERS.findall((text or "").lower())]
 
 
 class Pieces:
@@ -62,29 +57,36 @@ class Pieces:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = {library.id_to_piece(i).lower() for i in range(library.get_piece_size()) if not library.is_byte(i)}
         by_length: dict[int, list[str]] = {}
-        for piece in sorted(p for p in pieces if len(p) <= WORD_CHARS and LETTERS.fullmatch(p.removeprefix(START) or "a")):
+        for piece in sorted(p for p in pieces if LETTERS.fullmatch(p.removeprefix(START) or "a")):
             by_length.setdefault(len(piece), []).append(piece)
         self.longest = max(by_length)
-        self.keys = np.sort(np.concatenate([_keys(_chars(group), n)[-1][:, 0] for n, group in by_length.items()]))
+        self.keys = np.sort(np.concatenate([list(_keys(_chars(group), n))[-1][:, 0] for n, group in by_length.items()]))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Numbers of the pieces; one more than the last for other strings."""
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, at, len(self.keys))
 
-    def sums(self, words: list[str], probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-        """Forward and backward sums of words of equal length, the pieces found in them, and the table with added rows."""
-        found = [self.find(k) for k in _keys(_chars(words), self.longest)]
-        unknown = len(self.keys) + 1
-        found[0] = np.where(found[0] == len(self.keys), unknown, found[0])  # any character may stand alone
-        table = np.vstack([probabilities, np.zeros(probabilities.shape[1]), np.full(probabilities.shape[1], UNKNOWN)])
-        size = found[0].shape[1]
-        ahead, behind = (np.zeros((size + 1, len(words), table.shape[1])) for _ in range(2))
-        ahead[0], behind[size] = 1, 1
-        for end in range(1, size + 1):
-            for n in range(1, min(end, len(found)) + 1):
-                ahead[end] += ahead[end - n] * table[found[n - 1][:, end - n]]
-        return ahead, behind, found, table
+    def within(self, words: list[str]) -> list[np.ndarray]:
+        """The pieces in words of equal length, by their length and where they begin."""
+        found = [self.find(k).astype(np.int32) for k in _keys(_chars(words), self.longest)]
+        found[0][found[0] == len(self.keys)] += 1  # any character may stand alone
+        return found
+
+
+def with_unknown(table: np.ndarray) -> np.ndarray:
+    """The table of probabilities with rows for what is no piece, and for a character that no piece covers."""
+    return np.vstack([table, np.zeros(table.shape[1]), np.full(table.shape[1], UNKNOWN)])
+
+
+def growth(found: list[np.ndarray], table: np.ndarray) -> Iterator[np.ndarray]:
+    """The forward sums, each divided by the one before, so that they stay in range in words of any length."""
+    since: list[np.ndarray | float] = []  # the sum where a piece of n characters begins, over the last sum
+    for end in range(1, found[0].shape[1] + 1):
+        since = [1.0, *since[:len(found) - 1]]
+        grown = sum(s * table[ids[:, end - n]] for n, (s, ids) in enumerate(zip(since, found, strict=False), 1))
+        yield grown
+        since = [s / grown for s in since]
 
 
 def _by_length(words: list[str]) -> list[np.ndarray]:
@@ -92,10 +94,9 @@ def _by_length(words: list[str]) -> list[np.ndarray]:
     return [np.flatnonzero(lengths == n) for n in np.unique(lengths)]
 
 
-@lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> Pieces:
     """The worker's vocabulary for a model file's content."""
-    return Pieces(model)
+    return kept(("pieces", model), lambda: Pieces(model))
 
 
 def fit_pieces(pieces: Pieces, words: list[str], counts: np.ndarray, rounds: int = FIT_ROUNDS) -> np.ndarray:
@@ -105,16 +106,17 @@ def fit_pieces(pieces: Pieces, words: list[str], counts: np.ndarray, rounds: int
         expected = np.full(len(pieces.keys) + 2, PRIOR)
         for group in _by_length(words):
             for at in np.array_split(group, len(group) // 20_000 + 1):
-                ahead, behind, found, full = pieces.sums([words[i] for i in at], table)
-                size = len(ahead) - 1
-                for begin in range(size - 1, -1, -1):
-                    for n in range(1, min(size - begin, len(found)) + 1):
-                        behind[begin] += behind[begin + n] * full[found[n - 1][:, begin]]
-                weight = counts[at] / ahead[size][:, 0]
-                for n, ids in enumerate(found, 1):
-                    for begin in range(size - n + 1):
+                found, full = pieces.within([words[i] for i in at]), with_unknown(table)
+                grown = [g[:, 0] for g in growth(found, full)]
+                behind = [np.ones(len(at))] * (len(grown) + 1)  # the share of all segmentations, by where a piece begins
+                for begin in range(len(grown) - 1, -1, -1):
+                    share, behind[begin] = np.ones(len(at)), np.zeros(len(at))
+                    for n, ids in enumerate(found[:len(grown) - begin], 1):
+                        share = share / grown[begin + n - 1]
                         piece = ids[:, begin]
-                        np.add.at(expected, piece, weight * ahead[begin][:, 0] * full[piece, 0] * behind[begin + n][:, 0])
+                        used = share * full[piece, 0] * behind[begin + n]
+                        behind[begin] = behind[begin] + used
+                        np.add.at(expected, piece, counts[at] * used)
         table = (expected[:-2] / expected[:-2].sum())[:, None]
     return table[:, 0]
 
@@ -123,7 +125,7 @@ class Scorer:
     """Scores texts under all languages; words are remembered."""
 
     def __init__(self, pieces: Pieces, languages: list[str], table: np.ndarray) -> None:
-        self.pieces, self.languages, self.table = pieces, languages, table
+        self.pieces, self.languages, self.table = pieces, languages, with_unknown(table)
         self.place: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
@@ -136,7 +138,7 @@ class Scorer:
         rows = np.zeros((len(new), len(self.languages)))
         for group in _by_length(new) if new else ():
             for at in np.array_split(group, len(group) // 5_000 + 1):
-                rows[at] = np.log(self.pieces.sums([new[i] for i in at], self.table)[0][-1])
+                rows[at] = sum(map(np.log, growth(self.pieces.within([new[i] for i in at]), self.table)))
         self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
         self.scores = np.vstack([self.scores, rows])
         out = []

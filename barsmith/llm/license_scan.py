@@ -1,8 +1,11 @@
 """Licence notices in documents, found by comparing text windows with templates.
 
-Every shingle of a text is looked up among those of all templates. From the few
-that are found, the share of a template's shingles is counted exactly for each
-window of the text that is as long as the template.
+Texts are cut into overlapping windows, in one grid for each range of template
+lengths, so that every passage as long as a template lies in some window. A
+window and a template are compared by *MinHash*: the smallest values that
+several hash functions give their shingles. Each value is a band of its own,
+and one that agrees retrieves the window. Only there is the share of each
+template's shingles counted exactly, for every start.
 """
 
 from __future__ import annotations
@@ -16,20 +19,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.license_templates import TEMPLATES
-from barsmith.llm.words import LETTERS_AND_DIGITS, in_slices, split_words, window_hashes
+from barsmith.llm.words import LETTERS_AND_DIGITS, in_slices, mix, split_words, window_hashes
 
 SHINGLE_WORDS, CONTAINED = 5, 0.8
 #: Templates of fewer shingles must be found whole: often their last word is the version.
 SHORT = 10
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes of all texts, each one's first word, and the first word of each text."""
     words = split_words(texts, LETTERS_AND_DIGITS)
     starts = words.windows(SHINGLE_WORDS)
     return window_hashes(words.hashes(fold=True), starts, SHINGLE_WORDS), starts, words.first
 
 
+#: Bands of one MinHash value each. The least similar passage that counts is missed by all with a chance of about 1 in 100,000.
+BANDS = 24
+_SALTS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+
+
+def _grid(longest: int) -> tuple[int, int]:
+    """How far apart windows for templates of up to ``longest`` shingles begin, and how many such steps they cover."""
+    step = longest // 4 + 1
+    return step, -(-(longest + step - 1) // step)
+
+
+class Bands:
+    """Retrieves the places where a text may hold a template."""
+
+    def __init__(self, shingles: list[np.ndarray]) -> None:
+        # Template lengths that differ by less than a quarter share a grid.
+        grids: dict[int, list[np.ndarray]] = {}
+        for size in sorted({len(s) for s in shingles}, reverse=True):
+            grid = next((g for g in grids if size > 3 * g // 4), size)
+            grids.setdefault(grid, []).extend(s for s in shingles if len(s) == size)
+        self.grids = {g: [np.unique([mix(s ^ salt).min() for s in same]) for salt in _SALTS] for g, same in grids.items()}
+
+    def near(self, hashes: np.ndarray) -> np.ndarray:
+        """Which shingles of the texts lie in or around a retrieved window."""
+        edge = np.zeros(len(hashes) + 1, np.int64)
+        for band, salt in enumerate(_SALTS) if len(hashes) else ():
+            mixed = mix(hashes ^ salt)
+            for longest, known in self.grids.items():
+                step, steps = _grid(longest)
+                least = np.minimum.reduceat(mixed, np.arange(0, len(mixed), step))
+                least = np.concatenate([least, np.full(steps - 1, ~np.uint64(0))])
+                least = np.lib.stride_tricks.sliding_window_view(least, steps).min(axis=1) if steps > 1 else least
+                at = np.minimum(np.searchsorted(known[band], least), len(known[band]) - 1)
+                begin = np.flatnonzero(known[band][at] == least) * step
+                np.add.at(edge, np.maximum(begin - longest, 0), 1)
+                np.add.at(edge, np.minimum(begin + step * steps + longest, len(hashes)), -1)
+        return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+
+
 class Templates(NamedTuple):
     """Templates by their shingles.
 
@@ -45,7 +87,7 @@ class Templates(NamedTuple):
 
     @classmethod
     def of(cls, texts: list[str]) -> Templates:
-        hashes, starts, first = _shingles(pa.array(texts, pa.string()))
+        hashes, starts, first = shingle_hashes(pa.array(texts, pa.string()))
         owner = np.searchsorted(first, starts, "right") - 1
         pairs = np.unique(np.rec.fromarrays([hashes, owner], names="key,owner"))
         keys, begins = np.unique(pairs.key, return_index=True)
@@ -117,13 +159,17 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     if not wanted.distinct.all():
         raise ValueError(f"a licence template has fewer than {SHINGLE_WORDS} words")
     needed = np.where(wanted.distinct < SHORT, 1, CONTAINED)
+    hashes, starts, first = shingle_hashes(pa.array([text for _, text in known], pa.string()))
+    bands = Bands(np.split(hashes, np.searchsorted(starts, first[1:-1])))
     wording = np.zeros((len(names), len(wanted.keys)), bool)
     wording[license_of[wanted.holders], np.repeat(np.arange(len(wanted.keys)), np.diff(wanted.begins))] = True
 
     def scan(batches):
         for batch in batches:
             for part in in_slices(batch, "text"):
-                hashes, starts, first = _shingles(part["text"])
+                hashes, starts, first = shingle_hashes(part["text"])
+                near = bands.near(hashes)
+                hashes, starts = hashes[near], starts[near]
                 template, word, share, key, behind = wanted.shares(hashes, starts, first)
                 name, text = license_of[template], np.searchsorted(first, word, "right") - 1
                 enough = np.flatnonzero(share >= needed[template])

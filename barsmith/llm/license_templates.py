@@ -4,7 +4,8 @@ Each licence has its text (in the folder ``license_texts``), its standard
 notices, and short references such as "licensed under the" with its names.
 Covered are AGPL-3.0, Apache-2.0, BSD-2-Clause, BSD-3-Clause, BSL-1.0, CC0-1.0,
 CC-BY-4.0, CC-BY-NC-4.0, CC-BY-SA-4.0, GPL-1.0, GPL-2.0, GPL-3.0, ISC, LGPL-2.0,
-LGPL-2.1, LGPL-3.0, MIT, MPL-2.0, Unlicense and Zlib; EPL-2.0 without its text.
+LGPL-2.1, LGPL-3.0, MIT, MPL-2.0, Unlicense and Zlib; AGPL-3.0, CC-BY-4.0,
+CC-BY-NC-4.0 and EPL-2.0 by their notices and names, without their texts.
 References of fewer than five words, such as "MIT licensed", are not covered.
 """
 

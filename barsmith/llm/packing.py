@@ -1,8 +1,8 @@
 """Packing of tokenized documents into training sequences, as full as can be.
 
 Each task packs its pieces by best fit: longest first, each into the fullest
-sequence that still has room. Sequences that are nearly full are done. The
-others travel on as items of their own to fewer tasks, which pack them again,
+sequence that still has room. Sequences with less room than the shortest piece
+needs are done. The others travel on as items of their own to fewer tasks, which pack them again,
 until one task has seen all that is left or a round no longer helps.
 """
 
@@ -22,8 +22,6 @@ from barsmith.sinks.workspace import stage
 
 #: Items that one task packs, and how many tasks of a round give theirs to one of the next.
 TASK_ITEMS, MERGED_TASKS = 50_000, 8
-#: Sequences with less room than this share are done.
-NEARLY_FULL = 0.002
 _PIECE = "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint>"
 _BINS = f"fill long, pieces array<{_PIECE}>"
 
@@ -100,11 +98,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
                                              names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
     left = stage(spark, pieces.select(F.col("length").alias("fill"), F.array(F.struct("doc_id", "piece", "start", "length", "ids_crc32")).alias("pieces")), "pieces")
-    done, count = [], left.count()
+    count, shortest = left.agg(F.count("*"), F.min("fill")).first()
+    done = []
     tasks = math.ceil(count / TASK_ITEMS)
     while count:
         packed = stage(spark, left.repartition(tasks).mapInArrow(pack, _BINS), "sequences")
-        full = F.col("fill") >= capacity * (1 - NEARLY_FULL)
+        full = F.col("fill") > capacity - shortest
         before, left = count, packed.where(~full)
         count = left.count()
         fewer = max(math.ceil(count / TASK_ITEMS), tasks // MERGED_TASKS, 1)

@@ -133,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, id_col: str =
     chunks, buckets = math.ceil((total + 1) / CHUNK_BYTES), math.ceil((total + 1) / BUCKET_BYTES)
     docs = docs.drop("n_words", "n_removed")
     chunk = free_name(docs, "chunk")
-    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64(id_col), F.lit(chunks)))
+    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)))
 
     def anchors(rows: pa.Table) -> pa.Table:
         found = []

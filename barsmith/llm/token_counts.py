@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import heapq
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.words import in_slices
+from barsmith.llm.worker_memory import kept
 
 SPACE = "▁"
 #: Remembered words per Python worker; longer ones than ``LONG`` characters are counted each time.
@@ -104,10 +104,9 @@ class PieceCounter:
         return total
 
 
-@lru_cache(maxsize=2)
 def piece_counter(model: bytes) -> PieceCounter:
     """The worker's counter for a model file's content."""
-    return PieceCounter(model)
+    return kept(("counter", model), lambda: PieceCounter(model))
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

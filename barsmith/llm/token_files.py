@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.tokens import encoder, read_bytes
 from barsmith.llm.words import in_slices
-
-#: Remembered pieces per Python worker: fewer than usual, as sorting and the ORC writer need memory at the same time.
-REMEMBERED = 700_000
-
+from barsmith.llm.worker_memory import forget
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write them as ORC to ``path``.
@@ -37,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         start = 0
         for batch in batches:
             for part in in_slices(batch, "text"):
-                ids = [x + end for x in encoder(tokenizer, REMEMBERED).encode(part["text"].to_pylist())]
+                ids = [x + end for x in encoder(tokenizer).encode(part["text"].to_pylist())]
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array(start + offsets[:-1]), pa.array(np.diff(offsets)),
@@ -67,6 +64,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.orc(path)
 
     def digest(batches):
+        forget()  # the encoder that wrote the files
         for batch in batches:
             ids = batch["token_ids"]
             offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)

@@ -3,41 +3,56 @@
 The library spends most of its time on words it has seen before. Both kinds of
 tokenizer used here never join characters across a space, so a text is cut at
 its spaces, each distinct piece is encoded once per worker, and the ids are
-put together again.
+put together again. Pieces that are plain words go straight to the library's
+model, as its normaliser and its rules for cutting a text leave them whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+import struct
 
-import numpy as np
+from barsmith.llm.worker_memory import kept
 
-#: Remembered pieces per Python worker; longer ones than ``LONG`` characters are encoded each time.
+#: Remembered pieces per Python worker, of about 210 bytes each; longer ones than ``LONG`` characters are encoded each time.
 REMEMBERED, LONG = 1_500_000, 60
 #: White space where a cut before each space would change the tokens.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Borders inside a piece that no token crosses: after a word, and after a single line feed before one.
-_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-@\n])|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
+_BORDER = re.compile(rf"(?<=[{_LETTERS}])(?=[!-@\n])|(?<=\S\n)(?=[{_LETTERS}])")
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
 
 
 class Encoder:
     """``encode`` gives each text's ids as little-endian 32-bit integers."""
 
-    def __init__(self, tokenizer: bytes, remembered: int = REMEMBERED) -> None:
-        self.remembered = remembered
+    def __init__(self, tokenizer: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer.decode())
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.with_space = self._ids([" a"]) != self._ids(["a"])
+        self.model = self.library.model
+        # How the model spells a letter: in lower case or not, and each byte as a character.
+        letters = [chr(c) for c in range(256) if _WORD.fullmatch(chr(c))] + [" "] * self.with_space
+        normal = self.library.normalizer
+        self.spelt = str.maketrans({c: self.library.pre_tokenizer.pre_tokenize_str(normal.normalize_str(c) if normal else c)[0][0] for c in letters})
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [_bytes(e.ids) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        tokenize = self.model.tokenize
+        return [_bytes([t.id for t in tokenize(word)]) for word in "\n".join(words).translate(self.spelt).split("\n")] if words else []
 
     def _cut(self, text: str) -> list[str]:
         if not self.with_space:
@@ -51,13 +66,16 @@ class Encoder:
         whole = [text for text in texts if text and any(s in text for s in self.special)]
         encoded = dict(zip(whole, self._ids(whole), strict=True))
         cut = [[] if text in encoded else self._cut(text or "") for text in texts]
-        if len(self.known) > self.remembered:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
         # A set less a dictionary's keys would walk through all of the keys.
         new = {x for x in set().union(*cut) if x not in self.known}
         parts = {x: _BORDER.split(x) for x in new if not x[1:].isalpha()}
         unseen = [x for x in new.difference(parts).union(*parts.values()) if x not in self.known]
-        self.known.update(zip(unseen, self._ids(unseen), strict=True))
+        words = [x for x in unseen if _WORD.fullmatch(x)]
+        self.known.update(zip(words, self._word_ids(words), strict=True))
+        others = [x for x in unseen if x not in self.known]
+        self.known.update(zip(others, self._ids(others), strict=True))
         self.known.update([(x, b"".join([self.known[y] for y in ys])) for x, ys in parts.items() if len(ys) > 1])
         out = [encoded[text] if text in encoded else b"".join(map(self.known.__getitem__, pieces)) for text, pieces in zip(texts, cut, strict=True)]
         for piece in new.union(unseen):
@@ -66,10 +84,9 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer: bytes, remembered: int = REMEMBERED) -> Encoder:
+def encoder(tokenizer: bytes) -> Encoder:
     """The worker's encoder for a tokenizer file's content."""
-    return Encoder(tokenizer, remembered)
+    return kept(("encoder", tokenizer), lambda: Encoder(tokenizer))
 
 
 def read_bytes(path: str) -> bytes:

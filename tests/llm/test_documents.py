@@ -7,11 +7,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barsmith.llm.chat_format import format_conversations, masked_text, read_turns
-from barsmith.llm.language_id import Pieces, identify_languages
-from barsmith.llm.license_scan import find_licenses
+from barsmith.llm.language_id import Pieces, growth, identify_languages, with_unknown
+from barsmith.llm.license_scan import Bands, Templates, find_licenses, shingle_hashes
 from barsmith.llm.license_templates import TEMPLATES, license_text
 from barsmith.llm.quality_rules import judge_documents, log_at_most, measure_texts
 
@@ -40,14 +41,27 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in unknown} == {"und"}
 
 
+def segmentations(word):
+    return [[word[:n], *rest] for n in range(1, len(word) + 1) for rest in segmentations(word[n:])] if word else [[]]
+
+
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
-def test_long_pieces_count():
+def test_sums_equal_all_segmentations():
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
         pieces = Pieces(file.read())
-    # If all pieces are equally likely, a word that is a piece itself has at least that probability.
-    share = 1 / len(pieces.keys)
-    for word in ("▁register", "▁preference"):
-        assert pieces.sums([word], np.full((len(pieces.keys), 1), share))[0][-1][0, 0] >= share
+    table = np.random.default_rng(3).random((len(pieces.keys), 2)) / 100
+    full = with_unknown(table)
+
+    def chance(piece):
+        number = pieces.within([piece])[len(piece) - 1][0, 0] if len(piece) <= pieces.longest else len(pieces.keys)
+        return full[number]
+
+    for word in ("▁the", "▁qxq", "▁register", "▁ünïcode"):
+        expected = sum(np.prod([chance(p) for p in cut], axis=0) for cut in segmentations(word))
+        np.testing.assert_allclose(np.prod(list(growth(pieces.within([word]), full)), axis=0)[0], expected)
+    # In a word of any length, no sum leaves the range of numbers, and none is cut.
+    long = np.array(list(growth(pieces.within(["▁" + "preference" * 500]), full)))
+    assert np.isfinite(np.log(long)).all() and len(long) == 5001
 
 
 def test_text_measures(spark):
@@ -134,3 +148,24 @@ def test_conversations_come_back_as_they_were(spark):
         assert [(t.role, t.text) for t in got[conv].turns] == turns
         assert got[conv].loss == "".join(text for role, text in turns if role == "assistant")
     assert "<s>user[INST]hello</s>" in got[1].formatted
+
+
+def test_bands_retrieve_what_exact_counts_find():
+    rng = random.Random(4)
+    templates = [text for texts in TEMPLATES.values() for text in texts]
+    wanted, shingles = Templates.of(templates), [shingle_hashes(pa.array([t]))[0] for t in templates]
+    texts = []
+    for _ in range(3000):
+        words = rng.choice(templates).split()
+        if len(words) > 15:
+            words[rng.randrange(len(words))] = "edited"
+        texts.append(" ".join([*(f"w{rng.randrange(999)}" for _ in range(rng.randrange(99))), *words, *(f"w{rng.randrange(999)}" for _ in range(rng.randrange(99)))]))
+    hashes, starts, first = shingle_hashes(pa.array(texts))
+
+    def found(chosen):
+        template, word, share, *_ = wanted.shares(hashes[chosen], starts[chosen], first)
+        enough = share >= np.where(wanted.distinct < 10, 1, 0.8)[template]
+        return set(zip(template[enough].tolist(), word[enough].tolist(), strict=True))
+
+    exact = found(np.arange(len(hashes)))
+    assert len(exact) > 3000 and len(found(Bands(shingles).near(hashes)) & exact) >= 0.999 * len(exact)
