@@ -12,7 +12,6 @@ from barsmith.functions.columns import (
     micros_to_date,
     nan_safe_gt,
     nan_safe_lt,
-    null_if_nan,
     strict_greatest,
     utc_date,
     utc_hour,
@@ -31,7 +30,6 @@ __all__ = [
     "micros_to_date",
     "nan_safe_gt",
     "nan_safe_lt",
-    "null_if_nan",
     "parse_instant",
     "strict_greatest",
     "utc_date",

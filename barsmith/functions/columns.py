@@ -75,11 +75,6 @@ def bucket_start(ts: str | Column, width_seconds: int | Column) -> Column:
     return F.timestamp_micros(F.floor(us / w_us).cast("long") * w_us)
 
 
-def null_if_nan(c: str | Column) -> Column:
-    x = col_of(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-
-
 def finite(c: str | Column) -> Column:
     """True when the value is a non-NULL, non-NaN, non-infinite number."""
     x = col_of(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -40,14 +40,35 @@ def best_cut(scored: DataFrame) -> int:
     return cut
 
 
-def training_rows(labels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Label rows usable for training: a known next close and finite features."""
-    cond = F.col("close_fwd1").isNotNull()
+def usable_rows(labels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Label rows with finite features, which a model can score."""
+    cond = F.lit(True)
     for c in features:
         cond = cond & finite(c)
     return labels.where(cond)
 
 
+def training_rows(labels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Label rows usable for training: a known next close and finite features."""
+    return usable_rows(labels, features).where(F.col("close_fwd1").isNotNull())
+
+
+def fit_direction_model(rows: DataFrame, features: Sequence[str] = FEATURES,
+                        max_iter: int = 25, reg: float = 0.0) -> PipelineModel:
+    """A logistic regression of ``target_up_1``, which standardises the features itself."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="target_up_1", maxIter=max_iter,
+                           regParam=reg, standardization=True),
+    ]).fit(rows)
+
+
+def score_rows(rows: DataFrame, model_path: str) -> DataFrame:
+    """The stored model's probability of a higher next close (``prob_up``) for each row."""
+    scored = PipelineModel.load(model_path).transform(rows)
+    return scored.select("symbol", "interval_", "timestamp", "split", vector_to_array("probability")[1].alias("prob_up"))
+
+
 def direction_report(labels: DataFrame, features: Sequence[str] = FEATURES,
                      max_iter: int = 25, reg: float = 0.0) -> DataFrame:
     """Per split: rows, share of up labels and accuracy of the fitted classifier."""
@@ -58,13 +79,7 @@ def direction_report(labels: DataFrame, features: Sequence[str] = FEATURES,
     if train.isEmpty():
         return stats.select("split", "n_rows", "base_rate",
                             F.lit(None).cast("double").alias("accuracy"))
-    # Logistic regression standardises the features itself (``standardization``).
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg, standardization=True),
-    ])
-    model = pipeline.fit(train)
+    model = fit_direction_model(train, features, max_iter, reg)
     step = F.floor(vector_to_array("probability")[1] * STEPS).cast("int")
     scored = model.transform(rows).select("split", "label", step.alias("step"))
     cut = best_cut(scored.where(F.col("split") == "train"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from barsmith.functions.columns import MICROS_PER_DAY
 from barsmith.functions.timeparse import to_epoch_micros
 from barsmith.operators import history as h
 from barsmith.plans.bars import raw
-from barsmith.schemas import SNAPSHOT
+from barsmith.schemas import HISTORY
 from barsmith.sinks.writers import current_version, write_version
 
 # Default instant of the point-in-time view.
@@ -39,32 +41,26 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.deliveries(raw(spark, data_dir))
 
 
-def snapshot_run(spark: SparkSession, raw_bars: DataFrame, run_date, root: str) -> str:
-    """Snapshot one load into the history under ``root`` as a new table version.
+def snapshot_run(spark: SparkSession, raw_bars: DataFrame, run_dates: Sequence[date], root: str) -> str:
+    """Snapshot the loads of some run dates into the history under ``root``, as a new table version.
 
-    Reads the current version (if any), merges the load dated ``run_date``
-    and writes the result as the next version; earlier versions are kept.
+    Merges them with the current version, if any; earlier versions are kept.
+    The dates may be older than those snapshotted before.
     """
     current = current_version(spark, root)
-    if current is None:
-        history = spark.createDataFrame([], SNAPSHOT)
-        version = 0
-    else:
-        version, path = current
-        history = spark.read.schema(SNAPSHOT).parquet(path)
-    merged = h.merge_run(history, h.run_source(raw_bars, run_date), run_date)
-    return write_version(spark, merged.select(*[f.name for f in SNAPSHOT.fields]), root,
-                         version + 1, SNAPSHOT)
-
-
-def snapshot_loads(spark: SparkSession, data_dir: str, root: str, run_dates=None) -> str:
+    version, history = 0, spark.createDataFrame([], HISTORY)
+    if current is not None:
+        version, history = current[0], spark.read.schema(HISTORY).parquet(current[1])
+    loads = raw_bars.where(F.col("run_date").isin(list(run_dates)))
+    return write_version(spark, h.merge_loads(history, h.load_copies(loads)), root, version + 1, HISTORY)
+
+
+def snapshot_loads(spark: SparkSession, data_dir: str, root: str, run_dates: Sequence[date] | None = None) -> str:
     """Snapshot landed loads one run date at a time (ascending), one version per run."""
     r = raw(spark, data_dir)
     if run_dates is None:
         run_dates = [row[0] for row in r.select("run_date").distinct().orderBy("run_date").collect()]
     path = ""
     for d in run_dates:
-        path = snapshot_run(spark, r, d, root)
+        path = snapshot_run(spark, r, [d], root)
     return path
-
-

@@ -13,10 +13,13 @@ from barsmith.operators.backfill import (
     resolve_orders,
     retry_report,
 )
+from barsmith.operators.bars import raw_table
 from barsmith.plans.bars import BAR_SOURCE
-from barsmith.schemas import LANDED
-from barsmith.sinks.writers import write_partitions
+from barsmith.schemas import LANDED, RAW
+from barsmith.sinks.workspace import new_run_dir
+from barsmith.sinks.writers import write_bars, write_partitions
 from barsmith.sources.klines import distinct_bars_per_order, land_responses
+from barsmith.sources.landing import scan_folders
 from barsmith.sources.tables import read_table
 
 
@@ -95,3 +98,13 @@ def write_landing(landed: DataFrame, path: str) -> None:
     """
     write_partitions(landed.select(*[f.name for f in LANDED.fields]), path, LANDED,
                      ["symbol", "interval", "run_date"])
+
+
+def load_landing_folders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Read a store of bar files, one folder per symbol, interval and date, into the raw table.
+
+    The table at ``path`` is replaced in full, once its schema is checked.
+    """
+    path = path or new_run_dir(spark, "raw")
+    write_bars(raw_table(scan_folders(spark, root)), path, RAW, by_day=False)
+    return spark.read.schema(RAW).parquet(path)

@@ -8,8 +8,11 @@ fixed run folder keeps the tables up to date continuously.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.schemas import SNAPSHOT
 from barsmith.sinks.workspace import new_run_dir
 from barsmith.sources.tables import read_table, table_path
 from barsmith.streaming.bars import (
@@ -64,3 +67,16 @@ def stream_freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshness status changes per source, maintained from the streaming log."""
     return FreshnessAlertStream(spark, new_run_dir(spark, "stream_freshness_alerts")).run(
         table_path(data_dir, "freshness_log"))
+
+
+def compacted_history(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream landed files into the clean bars and the revision history, and compact both logs.
+
+    Later calls go on from the checkpoints under ``root``. Returns the compacted history.
+    """
+    clean = CleanBarsStream(spark, os.path.join(root, "clean"))
+    history = SnapshotStream(spark, os.path.join(root, "history"))
+    for stream in (clean, history):
+        stream.run(source, max_files_per_trigger)
+        stream.compact()
+    return history.compaction.read()[0].select(*SNAPSHOT.fieldNames())

@@ -34,6 +34,7 @@ _TYPES = {
     "TIMESTAMP_NTZ": TimestampNTZType(),
     "BOOLEAN": BooleanType(),
     "ARRAY<STRING>": ArrayType(StringType()),
+    "ARRAY<DATE>": ArrayType(DateType()),
 }
 
 
@@ -63,6 +64,17 @@ CLEAN = columns(
     "timestamp TIMESTAMP, dt DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
     "volume DOUBLE, symbol STRING, interval_ STRING")
 
+BACKFILLED = columns(
+    "timestamp TIMESTAMP, dt DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+    "volume DOUBLE, symbol STRING, interval_ STRING, backfilled BOOLEAN")
+
+# Planned requests without an answer; their symbols are not loaded.
+REFUSED = columns(
+    "order_id BIGINT, symbol STRING, interval STRING, chunk_no INT, start_ms BIGINT, end_ms BIGINT, "
+    "attempts BIGINT, last_status INT")
+
+PREDICTIONS = columns("symbol STRING, interval_ STRING, timestamp TIMESTAMP, split STRING, prob_up DOUBLE")
+
 BARS_RESAMPLED = columns(
     "timestamp TIMESTAMP, dt DATE, symbol STRING, interval_ STRING, open DOUBLE, high DOUBLE, "
     "low DOUBLE, close DOUBLE, volume DOUBLE, source STRING")
@@ -90,6 +102,14 @@ SNAPSHOT = columns(
     "volume DOUBLE, symbol STRING, interval_ STRING, scd_id STRING, updated_at TIMESTAMP, "
     "valid_from TIMESTAMP, valid_to TIMESTAMP")
 
+# The history as it is kept between runs: each version lists the loads that delivered it.
+HISTORY = StructType([*SNAPSHOT.fields, *columns("runs ARRAY<DATE>").fields])
+
+# A bar as one load delivered it.
+COPY = columns(
+    "timestamp TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
+    "symbol STRING, interval_ STRING, run_date DATE")
+
 FRESHNESS_LOG = columns(
     "source_name STRING, max_loaded_at TIMESTAMP, generated_at TIMESTAMP, status STRING, "
     "max_loaded_at_time_ago_in_s BIGINT, criteria STRING")

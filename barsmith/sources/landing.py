@@ -31,6 +31,20 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.row_index").cast(LANDING["file_row"].dataType).alias("file_row"))
 
 
+def scan_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-bar input from a store laid out as ``<root>/<symbol>/<interval>/<date>/data.parquet``.
+
+    ``root`` may be any folder above the files. The run date is the folder that
+    holds a file; symbol and interval come from the file's own columns, as folder
+    names may be spelt otherwise. Files with other names are ignored.
+    """
+    inside = StructType([f for f in LANDING.fields if f.name not in ("run_date", "file_row")])
+    files = (spark.read.schema(inside).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "data.parquet").parquet(root))
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return files.select("*", folder.cast("date").alias("run_date"))
+
+
 def list_tables(spark: SparkSession, root: str, name: str | None = None,
                 prefix: str | None = None) -> list[str]:
     """Table folders under ``root`` named exactly ``name`` or starting with ``prefix``."""
@@ -47,10 +61,3 @@ def list_tables(spark: SparkSession, root: str, name: str | None = None,
         if (name is not None and base == name) or (prefix is not None and base.startswith(prefix)):
             found.append(os.path.join(root, base))
     return sorted(found)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path`` with ``schema``, or a typed empty table when it is absent."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)

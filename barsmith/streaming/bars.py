@@ -26,12 +26,11 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 
 from barsmith.functions.columns import bucket_start, utc_date
 from barsmith.operators.bars import BUCKET, drop_missing_prices, latest_per_bar, raw_bars, series_bucket
-from barsmith.operators.history import merge_loads
+from barsmith.operators.history import load_copies, merge_loads
 from barsmith.operators.indicators import obv_step
 from barsmith.operators.resample import resample_bars
-from barsmith.schemas import BARS_RESAMPLED, CLEAN, LANDING, SNAPSHOT
-from barsmith.sinks.writers import current_version, write_version
-from barsmith.streaming.engine import BatchLog, file_stream, latest_batch_rows, run_until_drained
+from barsmith.schemas import BARS_RESAMPLED, CLEAN, COPY, HISTORY, LANDING, SNAPSHOT
+from barsmith.streaming.engine import BatchLog, Compaction, file_stream, latest_batch_rows, run_until_drained
 
 SERIES = ["symbol", "interval_"]
 CANDIDATE = StructType([*CLEAN.fields, StructField("run_date", CLEAN["dt"].dataType)])
@@ -51,6 +50,7 @@ class CleanBarsStream:
         # Partitioned by day, so a batch can re-read just the days it touched.
         self.candidates = BatchLog(spark, os.path.join(root, "candidates"), CANDIDATE,
                                    partition_by=("dt",))
+        self.compaction = Compaction(self.candidates, os.path.join(root, "versions"), CANDIDATE)
 
     def absorb(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's preferred copy of each bar; returns those rows."""
@@ -59,13 +59,24 @@ class CleanBarsStream:
         return (self.candidates.read().where(F.col("batch_id") == batch_id).drop("batch_id")
                 .select(*CANDIDATE.fieldNames()))
 
-    def clean(self, up_to: int | None = None, days: list | None = None) -> DataFrame:
-        """Clean bars from the candidates of batches ``<= up_to`` (only ``days`` if given)."""
-        candidates = self.candidates.read(up_to)
+    def survivors(self, up_to: int | None = None, days: list | None = None) -> DataFrame:
+        """Each bar's preferred copy in the batches ``<= up_to`` (only ``days`` if given)."""
+        compacted, since = self.compaction.read()
+        candidates = compacted.unionByName(self.candidates.read(up_to, since).select(*CANDIDATE.fieldNames()))
         if days is not None:
             candidates = candidates.where(F.col("dt").isin(days))
-        survivors = latest_per_bar(candidates.drop("batch_id")).drop(BUCKET)
-        return drop_missing_prices(survivors).select(*[f.name for f in CLEAN.fields])
+        return latest_per_bar(candidates).drop(BUCKET)
+
+    def clean(self, up_to: int | None = None, days: list | None = None) -> DataFrame:
+        """Clean bars: the survivors that have all prices."""
+        return drop_missing_prices(self.survivors(up_to, days)).select(*[f.name for f in CLEAN.fields])
+
+    def compact(self) -> None:
+        """Write the preferred copies as a table version, so that reads no longer resolve all batches.
+
+        Copies without a price stay, as they hide older ones that may still arrive.
+        """
+        self.compaction.write(self.survivors)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.absorb(batch, batch_id)
@@ -245,22 +256,20 @@ class LatestBarStream(CleanBarsStream):
 
 
 class SnapshotStream:
-    """Type-2 history merged from each micro-batch of landed loads, one version per batch."""
+    """Type-2 history of bars kept up to date from streaming landed files.
+
+    A micro-batch appends each load's copy of its bars. Readers merge them into
+    the last compacted history, so neither late loads nor the batching matter.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.history_root = os.path.join(root, "history")
+        self.copies = BatchLog(spark, os.path.join(root, "copies"), COPY)
+        self.compaction = Compaction(self.copies, os.path.join(root, "history"), HISTORY)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        current = current_version(self.spark, self.history_root)
-        if current is None:
-            history, version = self.spark.createDataFrame([], SNAPSHOT), 0
-        else:
-            version, path = current
-            history = self.spark.read.schema(SNAPSHOT).parquet(path)
-        merged = merge_loads(history, raw_bars(batch))
-        write_version(self.spark, merged, self.history_root, version + 1, SNAPSHOT)
+        self.copies.write(load_copies(raw_bars(batch)), batch_id)
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
         stream = file_stream(self.spark, source_path, LANDING, max_files_per_trigger)
@@ -268,8 +277,14 @@ class SnapshotStream:
                           f"snapshot_{os.path.basename(self.root)}")
         return self.table()
 
+    def history(self, up_to: int | None = None) -> DataFrame:
+        """The history with the run dates that delivered each version."""
+        compacted, since = self.compaction.read()
+        return merge_loads(compacted, self.copies.read(up_to, since))
+
     def table(self) -> DataFrame:
-        current = current_version(self.spark, self.history_root)
-        if current is None:
-            return self.spark.createDataFrame([], SNAPSHOT)
-        return self.spark.read.schema(SNAPSHOT).parquet(current[1])
+        return self.history().select(*SNAPSHOT.fieldNames())
+
+    def compact(self) -> None:
+        """Write the history as a table version, so that reads no longer merge all batches."""
+        self.compaction.write(self.history)

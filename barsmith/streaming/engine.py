@@ -10,6 +10,10 @@ restart resumes where the last run stopped.
 Readers resolve a log into a table: either by the same preference order as
 the batch jobs (so any batching gives the batch answer), or by keeping the
 rows of the latest batch that wrote a key.
+
+A log that has grown long can be compacted: what its batches come to is written
+as a table version (:class:`Compaction`), and readers then take that version and
+the batches after it. Streams go on appending meanwhile.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsmith.sinks.writers import current_version, write_version
+from barsmith.sources.landing import list_tables
 from barsmith.sources.tables import path_exists
 
 BATCH = "batch_id"
@@ -43,17 +49,51 @@ class BatchLog:
             w = w.partitionBy(*self.partition_by)
         w.parquet(path)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """All rows with their ``batch_id`` (those of batches ``<= up_to`` if given)."""
+    def newest(self) -> int | None:
+        """The newest batch whose rows are all written."""
+        done = [path for path in list_tables(self.spark, self.root, prefix=f"{BATCH}=")
+                if path_exists(self.spark, os.path.join(path, "_SUCCESS"))]
+        return max((int(path.rpartition("=")[2]) for path in done), default=None)
+
+    def read(self, up_to: int | None = None, since: int = 0) -> DataFrame:
+        """All rows with their ``batch_id``, of the batches from ``since`` on (and ``<= up_to`` if given)."""
         full = StructType([f for f in self.schema.fields if f.name not in self.partition_by]
                           + [f for f in self.schema.fields if f.name in self.partition_by])
         full = StructType(list(full.fields)).add(BATCH, "long")
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+        df = df.where(F.col(BATCH) >= F.lit(since)) if since else df
         return df if up_to is None else df.where(F.col(BATCH) <= F.lit(up_to))
 
 
+class Compaction:
+    """Versions of the table that a log's batches come to; version N holds the first N batches.
+
+    A version counts once it is complete, so readers see the old one until then,
+    and a stop half-way changes nothing. The log's own folders stay.
+    """
+
+    def __init__(self, log: BatchLog, root: str, schema: StructType):
+        self.log, self.root, self.schema = log, root, schema
+
+    def read(self) -> tuple[DataFrame, int]:
+        """The current version, empty at first, and the number of the first batch that it lacks."""
+        spark = self.log.spark
+        current = current_version(spark, self.root)
+        if current is None:
+            return spark.createDataFrame([], self.schema), 0
+        return spark.read.schema(self.schema).parquet(current[1]), current[0]
+
+    def write(self, resolve: Callable[[int], DataFrame]) -> None:
+        """Write a new version from ``resolve(newest batch)``, unless there is no newer batch."""
+        newest = self.log.newest()
+        if newest is not None and newest >= self.read()[1]:
+            table = resolve(newest).select(*self.schema.fieldNames())
+            laid_out = table.repartitionByRange("dt", "symbol", "timestamp").sortWithinPartitions("dt", "symbol", "timestamp")
+            write_version(self.log.spark, laid_out, self.root, newest + 1, self.schema)
+
+
 def latest_batch_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows written by the latest batch that wrote each key (a batch replaces a key's rows)."""
     newest = Window.partitionBy(*keys)

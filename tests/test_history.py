@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from barsmith.operators import history as h
 from barsmith.plans import history as jobs
 from barsmith.plans import history_sql as sql
-from barsmith.schemas import RAW
+from barsmith.schemas import HISTORY, RAW
+from barsmith.sinks.workspace import stage
 from tests.oracle import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -51,8 +52,8 @@ def test_insert_change_absence_and_rerun(spark, scratch_dir):
 
     root = os.path.join(scratch_dir, "snap")
     for d in (d1, d2):
-        jobs.snapshot_run(spark, raw, d, root)
-    path = jobs.snapshot_run(spark, raw, d2, root)       # a repeated run changes nothing
+        jobs.snapshot_run(spark, raw, [d], root)
+    path = jobs.snapshot_run(spark, raw, [d2], root)     # a repeated run changes nothing
     merged = spark.read.parquet(path)
     cols = ["symbol", "interval_", "timestamp", "close", "valid_from", "valid_to", "scd_id"]
     assert sorted(merged.select(cols).collect()) == sorted(one_shot.select(cols).collect())
@@ -71,16 +72,25 @@ def test_run_by_run_equals_one_pass(spark, data_root, scratch_dir):
     assert sorted(stepwise.select(cols).collect()) == sorted(one_pass.select(cols).collect())
 
 
-def test_merging_loads_in_two_parts_equals_one_pass(spark, data_root):
-    data_dir = os.path.join(data_root, "odd")
-    raw = jobs.raw(spark, data_dir)
+def test_late_split_and_repeated_loads_equal_one_pass(spark, data_root):
+    raw = jobs.raw(spark, os.path.join(data_root, "odd"))
     dates = sorted(r[0] for r in raw.select("run_date").distinct().collect())
-    cut = dates[len(dates) // 2]
-    first = h.merge_loads(spark.createDataFrame([], h.SNAPSHOT), raw.where(F.col("run_date") <= cut))
-    both = h.merge_loads(first, raw.where(F.col("run_date") > cut))
-    again = h.merge_loads(both, raw.where(F.col("run_date") > cut))   # a replay changes nothing
-    one_pass = h.snapshot_history(raw)
-    cols = ["symbol", "interval_", "timestamp", "valid_from", "valid_to", "scd_id", "updated_at"]
-    expect = sorted(one_pass.select(cols).collect())
-    assert sorted(both.select(cols).collect()) == expect
-    assert sorted(again.select(cols).collect()) == expect
+    early, late = F.col("run_date") <= dates[len(dates) // 2], F.col("run_date") == dates[len(dates) // 3]
+    odd_bars = F.abs(F.hash("open", "close")) % 2 == 0
+    # The first half without one load and without half of the copies, then the rest, then the late load, then all again.
+    parts = [raw.where(early & ~late & odd_bars), raw.where(~early), raw.where(early & ~late & ~odd_bars), raw.where(late), raw]
+    history = spark.createDataFrame([], HISTORY)
+    cols = ["symbol", "interval_", "timestamp", "valid_from", "valid_to", "scd_id", "updated_at", "open", F.col("close").cast("string")]
+    for part in parts[:4]:
+        history = stage(spark, h.merge_loads(history, h.load_copies(part)), "history")
+    expect = sorted(h.snapshot_history(raw).select(cols).collect(), key=repr)
+    assert sorted(history.select(cols).collect(), key=repr) == expect
+    assert sorted(h.merge_loads(history, h.load_copies(parts[4])).select(cols).collect(), key=repr) == expect
+
+
+def test_a_copy_that_comes_late_is_compared_with_its_own_day(spark):
+    d2, d3 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    rows = [(d2, 0, 2.0), (d3, 0, 2.0), (d3, 0, 1.0)]
+    one = h.merge_loads(spark.createDataFrame([], HISTORY), h.load_copies(_bar(spark, rows[:2])))
+    both = h.merge_loads(one, h.load_copies(_bar(spark, rows[2:]))).collect()
+    assert len(both) == 1 and both[0]["runs"] == [d2, d3] and both[0]["close"] == 2.0

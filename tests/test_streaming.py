@@ -14,7 +14,7 @@ from barsmith.plans import bars as bar_jobs
 from barsmith.plans import history as history_jobs
 from barsmith.plans import ingest as ingest_jobs
 from barsmith.plans import streams
-from barsmith.schemas import FRESHNESS_LOG
+from barsmith.schemas import FRESHNESS_LOG, SNAPSHOT
 from barsmith.sources.tables import read_table
 from barsmith.streaming.bars import (
     CleanBarsStream,
@@ -93,11 +93,31 @@ def test_derived_streams_match_batch(spark, odd_dir, scratch_dir):
     assert _rows(latest) == _rows(latest_bar_per_series(spark, odd_dir).drop("age_s"))
 
 
-def test_snapshot_stream_in_run_date_batches(spark, odd_dir, scratch_dir):
-    source = os.path.join(scratch_dir, "landing")
-    _split_by_run_date(spark, odd_dir, source)
-    out = SnapshotStream(spark, os.path.join(scratch_dir, "snap")).run(source, max_files_per_trigger=1)
-    assert _rows(out) == _rows(history_jobs.snapshot_bars(spark, odd_dir))
+def test_history_is_the_same_in_any_batching_and_after_compaction(spark, odd_dir, scratch_dir):
+    landing = read_table(spark, odd_dir, "landing_bars")
+    source, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    part = F.pmod(F.hash("file_row", "close"), F.lit(4))  # run dates are split over all files
+    for k in (2, 0):
+        landing.where(part == k).coalesce(1).write.mode("append").parquet(source)
+    first = streams.compacted_history(spark, source, root)
+    assert _rows(first) == _rows(streams.compacted_history(spark, source, root))  # nothing new, nothing changed
+    history, clean = SnapshotStream(spark, f"{root}/history"), CleanBarsStream(spark, f"{root}/clean")
+    assert history.compaction.read()[1] == 2
+
+    for k in (3, 1):
+        landing.where(part == k).coalesce(1).write.mode("append").parquet(source)
+    expected = _rows(history_jobs.snapshot_bars(spark, odd_dir))
+    assert _rows(history.run(source, 1)) == expected  # the compacted version and two later batches
+    clean.run(source, 1)
+    # A version whose write was stopped does not count.
+    spark.range(1).write.parquet(f"{root}/history/history/v=000009")
+    os.remove(f"{root}/history/history/v=000009/_SUCCESS")
+    assert _rows(history.table()) == expected
+    for stream in (history, clean):
+        stream.compact()
+        assert stream.compaction.read()[1] == 4
+    assert _rows(history.compaction.read()[0].select(*SNAPSHOT.fieldNames())) == expected == _rows(history.table())
+    assert _rows(clean.clean()) == _rows(bar_jobs.build_clean_bars(spark, odd_dir))
 
 
 def test_land_decode_stream(spark, data_root):
@@ -123,4 +143,5 @@ def test_registered_streams_run(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert _rows(streams.stream_clean_bars(spark, data_dir)) == _rows(
         bar_jobs.build_clean_bars(spark, data_dir))
-    assert streams.stream_freshness_alerts(spark, data_dir).count() >= 0
+    assert _rows(streams.stream_freshness_alerts(spark, data_dir)) == _rows(
+        status_changes(read_table(spark, data_dir, "freshness_log")))
