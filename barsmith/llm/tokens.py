@@ -16,7 +16,7 @@ import struct
 from barsmith.llm.worker_memory import kept
 
 #: Remembered pieces per Python worker, of about 210 bytes each; longer ones than ``LONG`` characters are encoded each time.
-REMEMBERED, LONG = 1_500_000, 60
+REMEMBERED, LONG = 1_200_000, 60
 #: White space where a cut before each space would change the tokens.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
@@ -45,7 +45,9 @@ class Encoder:
         letters = [chr(c) for c in range(256) if _WORD.fullmatch(chr(c))] + [" "] * self.with_space
         normal = self.library.normalizer
         self.spelt = str.maketrans({c: self.library.pre_tokenizer.pre_tokenize_str(normal.normalize_str(c) if normal else c)[0][0] for c in letters})
+        # Words are dropped half at a time, so that those in use stay.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [_bytes(e.ids) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,8 +59,10 @@ class Encoder:
     def _cut(self, text: str) -> list[str]:
         if not self.with_space:
             return text.split(" ")
-        first, *rest = _SINGLE.split(text) if _RUN.search(text) else text.split(" ")
-        return [first, *[" " + x for x in rest]]
+        if _RUN.search(text) or "\0" in text:
+            first, *rest = _SINGLE.split(text)
+            return [first, *[" " + x for x in rest]]
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids without added special tokens; a null text has none."""
@@ -66,10 +70,13 @@ class Encoder:
         whole = [text for text in texts if text and any(s in text for s in self.special)]
         encoded = dict(zip(whole, self._ids(whole), strict=True))
         cut = [[] if text in encoded else self._cut(text or "") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.before = {}, self.known
         # A set less a dictionary's keys would walk through all of the keys.
         new = {x for x in set().union(*cut) if x not in self.known}
+        again = {x: self.before[x] for x in new if x in self.before}
+        self.known.update(again)
+        new.difference_update(again)
         parts = {x: _BORDER.split(x) for x in new if not x[1:].isalpha()}
         unseen = [x for x in new.difference(parts).union(*parts.values()) if x not in self.known]
         words = [x for x in unseen if _WORD.fullmatch(x)]
