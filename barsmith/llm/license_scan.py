@@ -10,6 +10,7 @@ template's shingles counted exactly, for every start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -33,42 +34,59 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return window_hashes(words.hashes(fold=True), starts, SHINGLE_WORDS), starts, words.first
 
 
-#: Bands of one MinHash value each. The least similar passage that counts is missed by all with a chance of about 1 in 100,000.
-BANDS = 24
-_SALTS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+#: Chance that all bands miss the least similar passage that counts.
+MISSED = 1e-5
+_FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+_LOW = np.uint64(0xFFFF)
 
 
-def _grid(longest: int) -> tuple[int, int]:
-    """How far apart windows for templates of up to ``longest`` shingles begin, and how many such steps they cover."""
-    step = longest // 4 + 1
-    return step, -(-(longest + step - 1) // step)
+class Grid:
+    """Windows for templates of some lengths, and the MinHash values of these templates."""
+
+    def __init__(self, templates: list[np.ndarray]) -> None:
+        shortest, self.longest = min(map(len, templates)), max(map(len, templates))
+        self.step = self.longest // 4 + 1
+        self.steps = -(-(self.longest + self.step - 1) // self.step)
+        found = shortest if shortest < SHORT else CONTAINED * shortest
+        alike = found / (self.step * self.steps + shortest - found)
+        bands = 1 if alike == 1 else math.ceil(math.log(MISSED) / math.log(1 - alike))
+        self.known = [np.unique([(t * factor).min() for t in templates]) for factor in _FACTORS[:bands]]
+        self.low = []  # which last bits occur, as a quick test before the exact one
+        for known in self.known:
+            self.low.append(np.zeros(int(_LOW) + 1, bool))
+            self.low[-1][known & _LOW] = True
+
+    def retrieve(self, hashed: np.ndarray, band: int) -> np.ndarray:
+        """First shingles of the windows whose smallest value is that of a template."""
+        least = np.minimum.reduceat(hashed, np.arange(0, len(hashed), self.step)) if self.step > 1 else hashed
+        for width in range(1, self.steps):  # the smallest of as many steps as a window has
+            if width == 1:
+                steps, least = np.append(least, np.full(self.steps, ~np.uint64(0))), least.copy()
+            np.minimum(least, steps[width:width + len(least)], out=least)
+        maybe = np.flatnonzero(self.low[band][least & _LOW])
+        return maybe[np.isin(least[maybe], self.known[band])] * self.step
 
 
 class Bands:
-    """Retrieves the places where a text may hold a template."""
+    """Retrieves the places where a text may hold a template; each MinHash value is a band."""
 
     def __init__(self, shingles: list[np.ndarray]) -> None:
-        # Template lengths that differ by less than a quarter share a grid.
-        grids: dict[int, list[np.ndarray]] = {}
-        for size in sorted({len(s) for s in shingles}, reverse=True):
-            grid = next((g for g in grids if size > 3 * g // 4), size)
-            grids.setdefault(grid, []).extend(s for s in shingles if len(s) == size)
-        self.grids = {g: [np.unique([mix(s ^ salt).min() for s in same]) for salt in _SALTS] for g, same in grids.items()}
+        # Templates whose lengths differ by less than a quarter share a grid.
+        groups: dict[int, list[np.ndarray]] = {}
+        for one in sorted(shingles, key=len, reverse=True):
+            groups.setdefault(next((g for g in groups if len(one) > 3 * g // 4), len(one)), []).append(one)
+        self.grids = [Grid(same) for same in groups.values()]
 
     def near(self, hashes: np.ndarray) -> np.ndarray:
         """Which shingles of the texts lie in or around a retrieved window."""
         edge = np.zeros(len(hashes) + 1, np.int64)
-        for band, salt in enumerate(_SALTS) if len(hashes) else ():
-            mixed = mix(hashes ^ salt)
-            for longest, known in self.grids.items():
-                step, steps = _grid(longest)
-                least = np.minimum.reduceat(mixed, np.arange(0, len(mixed), step))
-                least = np.concatenate([least, np.full(steps - 1, ~np.uint64(0))])
-                least = np.lib.stride_tricks.sliding_window_view(least, steps).min(axis=1) if steps > 1 else least
-                at = np.minimum(np.searchsorted(known[band], least), len(known[band]) - 1)
-                begin = np.flatnonzero(known[band][at] == least) * step
-                np.add.at(edge, np.maximum(begin - longest, 0), 1)
-                np.add.at(edge, np.minimum(begin + step * steps + longest, len(hashes)), -1)
+        for band in range(max(len(g.known) for g in self.grids) if len(hashes) else 0):
+            hashed = hashes * _FACTORS[band]
+            for grid in self.grids:
+                if band < len(grid.known):
+                    begin = grid.retrieve(hashed, band)
+                    np.add.at(edge, np.maximum(begin - grid.longest, 0), 1)
+                    np.add.at(edge, np.minimum(begin + grid.step * grid.steps + grid.longest, len(hashes)), -1)
         return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
 
 
