@@ -22,6 +22,7 @@ from barsmith.streaming.bars import (
     RunningObvStream,
     SnapshotStream,
 )
+from barsmith.streaming.final_bars import FinalBarsStream
 from barsmith.streaming.freshness import FreshnessAlertStream
 from barsmith.streaming.ingest import LandResponsesStream
 
@@ -38,6 +39,13 @@ def stream_resample_4h(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "landing_bars"))
 
 
+def stream_final_bars_4h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-hour bars published once each, when loads have ceased to revise them."""
+    stream = FinalBarsStream(spark, new_run_dir(spark, "stream_final_bars_4h"))
+    stream.run(table_path(data_dir, "landing_bars"))
+    return stream.table(ended=True)
+
+
 def stream_running_obv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' on-balance volume at its latest bar, maintained from streaming bars."""
     return RunningObvStream(spark, new_run_dir(spark, "stream_running_obv")).run(

@@ -79,6 +79,9 @@ BARS_RESAMPLED = columns(
     "timestamp TIMESTAMP, dt DATE, symbol STRING, interval_ STRING, open DOUBLE, high DOUBLE, "
     "low DOUBLE, close DOUBLE, volume DOUBLE, source STRING")
 
+# Four-hour bars as they were published, with the run date that did so.
+FINAL_BARS = StructType([*BARS_RESAMPLED.fields, *columns("published_on DATE").fields])
+
 FEATURES = columns(
     "timestamp TIMESTAMP, dt DATE, symbol STRING, interval_ STRING, close DOUBLE, r1 DOUBLE, "
     "sma_24 DOUBLE, sma_96 DOUBLE, rsi_14 DOUBLE, vol_30 DOUBLE, macd_sma DOUBLE, "
