@@ -22,6 +22,7 @@ from barsmith.streaming.bars import (
     RunningObvStream,
     SnapshotStream,
 )
+from barsmith.streaming.features import FeaturesStream
 from barsmith.streaming.final_bars import FinalBarsStream
 from barsmith.streaming.freshness import FreshnessAlertStream
 from barsmith.streaming.ingest import LandResponsesStream
@@ -39,6 +40,12 @@ def stream_resample_4h(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "landing_bars"))
 
 
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All indicators of every clean bar, maintained from streaming landed files."""
+    return FeaturesStream(spark, new_run_dir(spark, "stream_features")).run(
+        table_path(data_dir, "landing_bars"))
+
+
 def stream_final_bars_4h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-hour bars published once each, when loads have ceased to revise them."""
     stream = FinalBarsStream(spark, new_run_dir(spark, "stream_final_bars_4h"))

@@ -93,6 +93,9 @@ FEATURES_PLUS = columns(
     "bb_dev_20 DOUBLE, atr_14 DOUBLE, vwap_30 DOUBLE, obv DOUBLE, bb_low_20 DOUBLE, "
     "bb_high_20 DOUBLE")
 
+# The columns of both feature tables.
+ALL_FEATURES = StructType([*FEATURES_PLUS.fields[:9], *FEATURES.fields[5:], *FEATURES_PLUS.fields[9:]])
+
 LABELS = columns(
     "timestamp TIMESTAMP, dt DATE, symbol STRING, interval_ STRING, close DOUBLE, open DOUBLE, "
     "high DOUBLE, low DOUBLE, volume DOUBLE, bb_mid_20 DOUBLE, bb_std_20 DOUBLE, "
