@@ -1,7 +1,8 @@
-"""Jobs that mend the clean table: withdraw bad loads, and load whole backfill orders."""
+"""Jobs that mend the stored bars: withdraw bad loads, load whole backfill orders, and thin out landed files."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.backfill import missing_chunks, plan_chunks
 from barsmith.operators.bars import clean_bars, raw_bars
+from barsmith.operators.history import snapshot_history, thinned
 from barsmith.operators.withdrawals import with_backfill, withdrawal
 from barsmith.plans.bars import landing, raw
 from barsmith.plans.ingest import land_kline_responses, orders, responses, write_landing
-from barsmith.schemas import BACKFILLED, CLEAN, REFUSED
+from barsmith.schemas import BACKFILLED, CLEAN, LANDING, REFUSED
 from barsmith.sinks.workspace import new_run_dir, stage
 from barsmith.sinks.writers import write_bars, write_table
 
@@ -50,3 +52,23 @@ def load_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -
     both = with_backfill(raw_bars(landing(spark, data_dir)), raw_bars(landed))
     write_bars(both, clean, BACKFILLED, by_day=False)
     return spark.read.schema(BACKFILLED).parquet(clean)
+
+
+def _fingerprint(table: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, whatever their order."""
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
+def thin_landing(spark: SparkSession, data_dir: str, keep_from: str = "2024-12-01", path: str | None = None) -> DataFrame:
+    """Landed rows without older repeats of the same bar, written to ``path`` beside the old files.
+
+    Fails if clean bars or their history would differ, so that the old files may go once this returns.
+    """
+    path = path or new_run_dir(spark, "thin_landing")
+    rows = landing(spark, data_dir)
+    write_table(thinned(rows, dt.date.fromisoformat(keep_from)), path, LANDING)
+    result = spark.read.schema(LANDING).parquet(path)
+    for name, build in {"clean bars": clean_bars, "the bar history": snapshot_history}.items():
+        if _fingerprint(build(raw_bars(rows))) != _fingerprint(build(raw_bars(result))):
+            raise RuntimeError(f"{path}: {name} would differ from those of the old files; keep these")
+    return result

@@ -35,3 +35,18 @@ c AS ({BUILD_CLEAN_BARS_SQL.replace("FROM landing_bars", "FROM both_rows")})
 SELECT c.*, NOT EXISTS (SELECT 1 FROM landing_bars l WHERE l.symbol = c.symbol AND l."interval" = c.interval_
                         AND make_timestamp(CAST(l."timestamp" // 1000 AS BIGINT)) = c."timestamp") AS backfilled
 FROM c"""
+
+THIN_LANDING_SQL = """
+WITH copies AS (
+    SELECT * FROM landing_bars WHERE run_date < DATE '2024-12-01' AND "timestamp" IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, "interval", "timestamp" // 1000, run_date
+        ORDER BY open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+                 volume DESC NULLS LAST, "timestamp", source, file_row) = 1),
+opened AS (
+    SELECT * EXCLUDE (earlier) FROM (
+        SELECT *, lag({'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}) OVER (
+            PARTITION BY symbol, "interval", "timestamp" // 1000 ORDER BY run_date) AS earlier
+        FROM copies)
+    WHERE earlier IS NULL OR earlier IS DISTINCT FROM {'o': open, 'h': high, 'l': low, 'c': close, 'v': volume})
+SELECT * FROM opened UNION ALL SELECT * FROM landing_bars WHERE run_date >= DATE '2024-12-01'"""

@@ -14,9 +14,9 @@ from barsmith.operators.bars import clean_bars
 from barsmith.operators.withdrawals import apply_changes, withdrawal
 from barsmith.plans import ingest, repairs
 from barsmith.plans.bars import raw
-from barsmith.plans.repairs_sql import LOAD_BACKFILL_SQL, WITHDRAW_LOADS_SQL
+from barsmith.plans.repairs_sql import LOAD_BACKFILL_SQL, THIN_LANDING_SQL, WITHDRAW_LOADS_SQL
 from barsmith.schemas import CLEAN, RAW, REFUSED
-from tests.oracle import assert_same_rows, spark_rows
+from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
 KEY = ["symbol", "interval_", "timestamp"]
 
@@ -36,6 +36,22 @@ def test_withdrawal_matches_reference_sql(spark, data_root, scratch_dir, folder)
     assert as_rows(applied) == as_rows(spark.read.schema(CLEAN).parquet(path))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_thinned_files_keep_what_bars_and_history_need(spark, data_root, scratch_dir, folder):
+    data_dir = os.path.join(data_root, folder)
+    thin = repairs.thin_landing(spark, data_dir, path=f"{scratch_dir}/landing_bars.parquet")  # compares bars and history itself
+    columns, expected = duck_rows(data_dir, THIN_LANDING_SQL)
+    assert as_rows(thin.select(*columns)) == sorted(repr(tuple(r.values())) for r in expected)
+    assert thin.count() < raw(spark, data_dir).count()
+    assert as_rows(repairs.thin_landing(spark, scratch_dir)) == as_rows(thin)  # thinning twice changes nothing
+
+
+def test_thinning_stops_if_bars_would_differ(spark, data_root, monkeypatch):
+    monkeypatch.setattr(repairs, "thinned", lambda rows, keep_from: rows.where(F.col("run_date") >= keep_from))
+    with pytest.raises(RuntimeError, match="clean bars would differ"):
+        repairs.thin_landing(spark, os.path.join(data_root, "odd"))
+
+
 def test_bars_are_removed_restored_or_reverted(spark):
     def bar(hour, run, close, volume=1.0):
         ts = dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc)
