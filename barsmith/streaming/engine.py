@@ -44,7 +44,11 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         path = os.path.join(self.root, f"{BATCH}={batch_id}")
-        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        rows = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            # One file per partition value, and more only for large ones.
+            rows = rows.hint("rebalance", *[F.col(c) for c in self.partition_by])
+        w = rows.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(path)
