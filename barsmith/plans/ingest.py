@@ -16,7 +16,7 @@ from barsmith.operators.backfill import (
 from barsmith.operators.bars import raw_table
 from barsmith.plans.bars import BAR_SOURCE
 from barsmith.schemas import LANDED, RAW
-from barsmith.sinks.workspace import new_run_dir
+from barsmith.sinks.workspace import new_run_dir, stage
 from barsmith.sinks.writers import write_bars, write_partitions
 from barsmith.sources.klines import distinct_bars_per_order, land_responses
 from barsmith.sources.landing import scan_folders
@@ -106,5 +106,6 @@ def load_landing_folders(spark: SparkSession, root: str, path: str | None = None
     The table at ``path`` is replaced in full, once its schema is checked.
     """
     path = path or new_run_dir(spark, "raw")
-    write_bars(raw_table(scan_folders(spark, root)), path, RAW, by_day=False)
+    # Clustering reads its input twice, which is slow over very many small files.
+    write_bars(stage(spark, raw_table(scan_folders(spark, root)), "folders"), path, RAW, by_day=False)
     return spark.read.schema(RAW).parquet(path)
