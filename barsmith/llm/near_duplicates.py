@@ -154,7 +154,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = stage(spark, members.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"), "bands")
-    proposed = members.join(shared, "band").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    # A class and all that its bands lead to are linked through the least of them, as near copies share most of those.
+    led = members.join(shared, "band").groupBy("id").agg(F.min("least").alias("b"), F.collect_set("least").alias("to"))
+    proposed = led.select("b", F.explode(F.array_union("to", F.array("id"))).alias("a")).where("a != b").distinct()
     clusters = connected_components(spark, proposed).join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
     clusters = stage(spark, clusters, "clusters")
     blocks = stage(spark, clusters.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")), "blocks")

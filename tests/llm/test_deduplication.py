@@ -82,6 +82,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == _groups(rows, 3, 85)
 
 
+def test_many_near_copies_propose_few_links(spark, monkeypatch):
+    # Made-up copies of one text, each with another last word.
+    rows = [(i, " ".join([*(f"w{k}" for k in range(150)), f"end{i}"])) for i in range(300)]
+    proposed = []
+
+    def counted(spark, links):
+        proposed.append(links.count())
+        return connected_components(spark, links)
+
+    monkeypatch.setattr(near, "connected_components", counted)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert max(proposed) < 2 * len(rows)
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
