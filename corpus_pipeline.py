@@ -46,7 +46,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose text is in no language: null texts and those without a letter.
 
     The documents' own labels teach the model, and ``lang`` becomes the language
-    found in the text, or ``und`` if no document is labelled.
+    found in the text, or ``und`` if no document is labelled. It decides which
+    documents :func:`pack_documents` puts together.
     """
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
     # Rows go through whole, as ids may be null or repeat. Without an id, the text decides whether the model learns from a row.
@@ -77,8 +78,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 2,048."""
-    return pack_pieces(document_pieces(docs, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048), capacity=2048)
+    """Pack the token ids of all documents into sequences of 2,048, each in one language, so that training can weigh languages."""
+    pieces = document_pieces(docs, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048, group_col="lang")
+    return pack_pieces(pieces, capacity=2048, group_col="lang")
 
 
 STAGES = [

@@ -42,3 +42,19 @@ def test_rows_with_null_and_repeated_ids(spark, scratch_dir):
     assert sorted(r.text.strip() for r in docs.collect()) == sorted(text(i) for i in (1, 2, 3, 5, 7, 8, 9))
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert packed.count() == 7 and packed.select("sequence_id").distinct().count() == 2
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_language_found_in_texts_decides_what_is_packed_together(spark, scratch_dir):
+    # Made-up texts; the label of the last one is missing and that of the one before is wrong.
+    english = ["the house and the garden are old", "where is the garden of this house", "this old house is where the garden was"]
+    german = ["das Haus und der Garten sind alt", "wo ist der Garten von diesem Haus", "dieses alte Haus ist wo der Garten war"]
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([(t, "en") for t in english * 4] + [(t, "de") for t in german * 4])]
+    rows += [(100, "the old garden of the house", "de"), (101, "der alte Garten und das Haus", None)]
+    docs = spark.createDataFrame([(*r, "web", len(r[1])) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    known = corpus_pipeline.stage(spark, corpus_pipeline.keep_known_languages(spark, docs, scratch_dir), "known")
+    packed = corpus_pipeline.pack_documents(spark, known, scratch_dir).collect()
+    sequences = {r.doc_id: r.sequence_id for r in packed}
+    assert len(packed) == len(rows) and len(set(sequences.values())) == 2
+    assert sequences[100] == sequences[0] != sequences[12] == sequences[101]
+    assert {r.doc_id: r.lang for r in packed}[100] == "en"
