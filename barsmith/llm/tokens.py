@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 
 from barsmith.llm.worker_memory import kept
 
 #: Remembered pieces per Python worker, of about 210 bytes each; longer ones than ``LONG`` characters are encoded each time.
 REMEMBERED, LONG = 1_200_000, 60
 #: White space where a cut before each space would change the tokens.
-_RUN = re.compile(r"\s (?:\s|\Z)")
+_RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Borders inside a piece that no token crosses: after a word, and after a single line feed before one.
@@ -30,6 +31,22 @@ def _bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}i", *ids)
 
 
+class Pieces(dict):
+    """The ids of pieces, found by ``encode`` when first asked for; ``before`` has those of earlier pieces."""
+
+    def __init__(self, encode: Callable[[str], bytes], before: dict[str, bytes]) -> None:
+        super().__init__()
+        self.encode, self.before = encode, before
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.before.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(piece) <= LONG:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """``encode`` gives each text's ids as little-endian 32-bit integers."""
 
@@ -46,15 +63,17 @@ class Encoder:
         normal = self.library.normalizer
         self.spelt = str.maketrans({c: self.library.pre_tokenizer.pre_tokenize_str(normal.normalize_str(c) if normal else c)[0][0] for c in letters})
         # Words are dropped half at a time, so that those in use stay.
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        self.known = Pieces(self._piece_ids, {})
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [_bytes(e.ids) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        tokenize = self.model.tokenize
-        return [_bytes([t.id for t in tokenize(word)]) for word in "\n".join(words).translate(self.spelt).split("\n")] if words else []
+    def _piece_ids(self, piece: str) -> bytes:
+        if not piece[1:].isalpha() and len(parts := _BORDER.split(piece)) > 1:
+            return b"".join([self.known[x] for x in parts])
+        if _WORD.fullmatch(piece):
+            return _bytes([t.id for t in self.model.tokenize(piece.translate(self.spelt))])
+        return self._ids([piece])[0]
 
     def _cut(self, text: str) -> list[str]:
         if not self.with_space:
@@ -69,26 +88,11 @@ class Encoder:
         # The library finds special strings anywhere, so texts with one stay whole.
         whole = [text for text in texts if text and any(s in text for s in self.special)]
         encoded = dict(zip(whole, self._ids(whole), strict=True))
-        cut = [[] if text in encoded else self._cut(text or "") for text in texts]
         if len(self.known) > REMEMBERED // 2:
-            self.known, self.before = {}, self.known
-        # A set less a dictionary's keys would walk through all of the keys.
-        new = {x for x in set().union(*cut) if x not in self.known}
-        again = {x: self.before[x] for x in new if x in self.before}
-        self.known.update(again)
-        new.difference_update(again)
-        parts = {x: _BORDER.split(x) for x in new if not x[1:].isalpha()}
-        unseen = [x for x in new.difference(parts).union(*parts.values()) if x not in self.known]
-        words = [x for x in unseen if _WORD.fullmatch(x)]
-        self.known.update(zip(words, self._word_ids(words), strict=True))
-        others = [x for x in unseen if x not in self.known]
-        self.known.update(zip(others, self._ids(others), strict=True))
-        self.known.update([(x, b"".join([self.known[y] for y in ys])) for x, ys in parts.items() if len(ys) > 1])
-        out = [encoded[text] if text in encoded else b"".join(map(self.known.__getitem__, pieces)) for text, pieces in zip(texts, cut, strict=True)]
-        for piece in new.union(unseen):
-            if len(piece) > LONG:
-                self.known.pop(piece)
-        return out
+            self.known.before = {}
+            self.known = Pieces(self._piece_ids, self.known)
+        ids_of = self.known.__getitem__
+        return [encoded[text] if text in encoded else b"".join(map(ids_of, self._cut(text or ""))) for text in texts]
 
 
 def encoder(tokenizer: bytes) -> Encoder:
