@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from barsmith.plans import nightly
 from barsmith.sinks.writers import write_bars
 
 
@@ -23,3 +24,18 @@ def test_bars_are_worked_out_once_when_written(spark, scratch_dir, by_day):
     write_bars(bars.mapInArrow(count, bars.schema), f"{scratch_dir}/bars", by_day=by_day)
     assert seen.value == 700
     assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/bars").select(*bars.columns).collect())) == sorted(rows)
+
+
+def test_tables_are_written_side_by_side_and_failures_are_raised(spark):
+    from threading import Barrier
+
+    both = Barrier(2, timeout=30)
+    nightly._side_by_side(spark, [both.wait, both.wait])  # each waits for the other
+
+    def fail():
+        raise ValueError("no space")
+
+    done = []
+    with pytest.raises(ValueError, match="no space"):
+        nightly._side_by_side(spark, [fail, lambda: done.append(1)])
+    assert done == [1]
