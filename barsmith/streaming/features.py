@@ -7,9 +7,9 @@ it, and the on-balance volume of all of them. Rows are kept per series bucket
 * the buckets that it brought bars for, and those that begin within 95 bars after one of them,
 * from their own bars and the buckets that hold the 95 bars before them.
 
-The number of bars in each bucket tells which buckets these are. On-balance
-volume is stored as the sum since the bucket's start; readers add the totals of
-the buckets before, so that a late load does not rewrite all later bars.
+The number of bars in each bucket tells which buckets these are. Of on-balance
+volume each bar's own step is stored; readers sum the steps, so that a late load
+does not rewrite all later bars.
 """
 
 from __future__ import annotations
@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.operators.bars import BUCKET, series_bucket
-from barsmith.operators.blocks import previous_values
-from barsmith.operators.indicators import FEATURES_HISTORY, FEATURES_PLUS_HISTORY, obv_step
-from barsmith.operators.marts import features_plus_table, features_table
+from barsmith.operators.indicators import FEATURES_HISTORY, FEATURES_PLUS_HISTORY
+from barsmith.operators.marts import all_features_table
 from barsmith.schemas import ALL_FEATURES, columns
 from barsmith.streaming.bars import PRESENT, SERIES, CleanBarsStream, _bucket_days
 from barsmith.streaming.engine import BATCH, BatchLog, latest_batch_rows
 
 REACH = max(FEATURES_HISTORY, FEATURES_PLUS_HISTORY)
 PART = [*SERIES, BUCKET]
-BAR = [*SERIES, "timestamp"]
 
 
 class FeaturesStream(CleanBarsStream):
@@ -43,13 +41,13 @@ class FeaturesStream(CleanBarsStream):
         self.rows = BatchLog(spark, os.path.join(root, "features"), StructType([*ALL_FEATURES.fields, *bucket, *columns(f"{PRESENT} BOOLEAN").fields]))
 
     def _bars_of(self, buckets: DataFrame, batch_id: int) -> DataFrame:
-        """Clean bars of the given buckets, reading only their days."""
+        """Clean bars of the given buckets with the other columns of ``buckets``, reading only their days."""
         days = _bucket_days(buckets.select("interval_", BUCKET).distinct().collect())
         bars = self.clean(batch_id, days).withColumn(BUCKET, series_bucket("timestamp", "interval_"))
-        return bars.join(buckets.select(*PART), on=PART, how="left_semi")
+        return bars.join(buckets, on=PART)
 
     def _affected(self, batch_id: int) -> DataFrame:
-        """Buckets that the batch affects (``stale``) and those with the bars before them."""
+        """Buckets that the batch affects (``stale``) and those with the bars before them, with their number of bars."""
         sizes = self.sizes.read(batch_id).groupBy(*PART).agg(F.max_by("n", BATCH).alias("n"), (F.max(BATCH) == batch_id).alias("touched"))
         series = Window.partitionBy(*SERIES).orderBy(BUCKET)
         before, after = series.rowsBetween(Window.unboundedPreceding, -1), series.rowsBetween(1, Window.unboundedFollowing)
@@ -58,7 +56,7 @@ class FeaturesStream(CleanBarsStream):
         stale = placed.withColumn("stale", F.col("touched") | F.coalesce(F.col("start") - touched_end < REACH, F.lit(False)))
         next_stale = F.min(F.when(F.col("stale"), F.col("start"))).over(after)
         needed = stale.withColumn("needed", F.col("stale") | F.coalesce(next_stale - F.col("end") < REACH, F.lit(False)))
-        return needed.where("needed").select(*PART, "stale")
+        return needed.where("needed").select(*PART, "stale", "n")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.absorb(batch, batch_id).select(*SERIES, series_bucket("timestamp", "interval_").alias(BUCKET)).distinct()
@@ -66,23 +64,22 @@ class FeaturesStream(CleanBarsStream):
         self.sizes.write(touched.join(sizes, on=PART, how="left").fillna(0, ["n"]), batch_id)
 
         affected = self._affected(batch_id)
-        bars = self._bars_of(affected, batch_id)
-        step = F.coalesce(obv_step(F.col("close"), F.col("prev_close"), F.col("volume")), F.lit(0.0))
-        since_start = Window.partitionBy(*PART).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
-        obv = previous_values(bars, SERIES, ["close"]).select(*BAR, BUCKET, F.sum(step).over(since_start).alias("obv"))
-        rows = (obv.join(features_table(bars).drop("dt", "close"), on=BAR)
-                .join(features_plus_table(bars).drop("obv"), on=BAR).withColumn(PRESENT, F.lit(True)))
+        rows = (all_features_table(self._bars_of(affected, batch_id), carry=["stale"]).where("stale").drop("stale")
+                .withColumn(BUCKET, series_bucket("timestamp", "interval_")).withColumn(PRESENT, F.lit(True)))
         # A bucket left without bars gets a row that says so, which hides its older rows.
-        stale = affected.where("stale").select(*PART)
-        self.rows.write(stale.join(rows, on=PART, how="left").fillna(False, [PRESENT]), batch_id)
+        emptied = affected.where(F.col("stale") & (F.col("n") == 0)).select(*PART, F.lit(False).alias(PRESENT))
+        self.rows.write(rows.unionByName(emptied, allowMissingColumns=True), batch_id)
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
         super().run(source_path, max_files_per_trigger)
         return self.table()
 
     def table(self) -> DataFrame:
-        rows = latest_batch_rows(self.rows.read(), PART).where(F.col(PRESENT))
-        totals = rows.groupBy(*PART).agg(F.max_by("obv", "timestamp").alias("total"))
+        log = self.rows.read()
+        since_start = Window.partitionBy(*PART).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+        rows = latest_batch_rows(log, PART).where(F.col(PRESENT)).withColumn("obv", F.sum("obv").over(since_start))
+        # Summed per batch first, so that few rows are shuffled.
+        totals = log.groupBy(*PART, BATCH).agg(F.sum("obv").alias("total")).groupBy(*PART).agg(F.max_by("total", BATCH).alias("total"))
         before = Window.partitionBy(*SERIES).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.select(*PART, F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("carried"))
         return rows.join(carried, on=PART).withColumn("obv", F.col("obv") + F.col("carried")).select(*ALL_FEATURES.fieldNames())

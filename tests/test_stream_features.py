@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import clean_bars, raw_bars
-from barsmith.operators.marts import features_plus_table, features_table
+from barsmith.operators.marts import all_features_table, features_plus_table, features_table
 from barsmith.schemas import ALL_FEATURES, LANDING
 from barsmith.sources.tables import read_table
 from barsmith.streaming.features import FeaturesStream
@@ -71,3 +72,12 @@ def test_late_bars_reach_over_bucket_borders(spark, scratch_dir):
         assert_features_of(stream.table(), spark.createDataFrame(landed, LANDING))
     stream.handle(spark.createDataFrame(gone, LANDING), 2)  # the last batch once more
     assert_features_of(stream.table(), spark.createDataFrame(landed, LANDING))
+
+
+def test_all_indicators_come_from_one_shuffle_of_the_blocks(spark, sf0001):
+    clean = clean_bars(raw_bars(read_table(spark, sf0001, "landing_bars")))
+    both = all_features_table(clean)
+    assert both.columns == ALL_FEATURES.fieldNames()
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    # Running totals would need the blocks' sums, and so a second shuffle of them.
+    assert len(re.findall(r"hashpartitioning\([^)]*_block#", plan)) == 1, plan
