@@ -94,10 +94,12 @@ def write_landing(landed: DataFrame, path: str) -> None:
     """Write landing files by symbol, interval and run date.
 
     A rerun replaces only the (symbol, interval, run_date) partitions it has
-    rows for; series with no bars write nothing.
+    rows for; series with no bars write nothing. A partition is one file, and
+    more only if it is large.
     """
-    write_partitions(landed.select(*[f.name for f in LANDED.fields]), path, LANDED,
-                     ["symbol", "interval", "run_date"])
+    load = ["symbol", "interval", "run_date"]
+    rows = landed.select(*[f.name for f in LANDED.fields]).hint("rebalance", *[F.col(c) for c in load])
+    write_partitions(rows, path, LANDED, load)
 
 
 def load_landing_folders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
