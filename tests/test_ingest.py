@@ -114,7 +114,7 @@ def test_each_landed_partition_is_one_file(spark, scratch_dir):
     """Made-up bars of three loads, spread over many tasks."""
     load = F.pmod("id", F.lit(3)).cast("int")
     landed = spark.range(0, 600, 1, 8).select(
-        F.col("id").alias("timestamp"), *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close", "volume")],
+        F.lit(1).cast("long").alias("order_id"), F.col("id").alias("timestamp"), *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close", "volume")],
         F.concat(F.lit("S"), load).alias("symbol"), F.lit("1h").alias("interval"), F.lit("feed").alias("source"),
         F.date_add(F.lit("2024-01-01").cast("date"), load).alias("run_date"))
     jobs.write_landing(landed, scratch_dir)
