@@ -52,7 +52,8 @@ def snapshot_run(spark: SparkSession, raw_bars: DataFrame, run_dates: Sequence[d
     if current is not None:
         version, history = current[0], spark.read.schema(HISTORY).parquet(current[1])
     loads = raw_bars.where(F.col("run_date").isin(list(run_dates)))
-    return write_version(spark, h.merge_loads(history, h.load_copies(loads)), root, version + 1, HISTORY)
+    merged = h.merge_loads(history, h.load_copies(loads), h.merge_tasks(history, loads))
+    return write_version(spark, merged, root, version + 1, HISTORY)
 
 
 def snapshot_loads(spark: SparkSession, data_dir: str, root: str, run_dates: Sequence[date] | None = None) -> str:

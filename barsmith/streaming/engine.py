@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsmith.operators.bars import deal_out, task_count
 from barsmith.sinks.writers import current_version, write_version
 from barsmith.sources.landing import list_tables
 from barsmith.sources.tables import path_exists
@@ -92,9 +93,11 @@ class Compaction:
     def write(self, resolve: Callable[[int], DataFrame]) -> None:
         """Write a new version from ``resolve(newest batch)``, unless there is no newer batch."""
         newest = self.log.newest()
-        if newest is not None and newest >= self.read()[1]:
-            table = resolve(newest).select(*self.schema.fieldNames())
-            laid_out = table.repartitionByRange("dt", "symbol", "timestamp").sortWithinPartitions("dt", "symbol", "timestamp")
+        current, since = self.read()
+        if newest is not None and newest >= since:
+            table, order = resolve(newest).select(*self.schema.fieldNames()), ("dt", "symbol", "timestamp")
+            tasks = task_count(current, self.log.read(newest, since))  # the table has no more rows than these
+            laid_out = deal_out(table, tasks, *order, ranges=True).sortWithinPartitions(*order)
             write_version(self.log.spark, laid_out, self.root, newest + 1, self.schema)
 
 

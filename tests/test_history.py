@@ -8,11 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators import bars
 from barsmith.operators import history as h
 from barsmith.plans import history as jobs
 from barsmith.plans import history_sql as sql
 from barsmith.schemas import HISTORY, RAW
 from barsmith.sinks.workspace import stage
+from barsmith.streaming.bars import SnapshotStream
 from tests.oracle import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -94,3 +96,20 @@ def test_a_copy_that_comes_late_is_compared_with_its_own_day(spark):
     one = h.merge_loads(spark.createDataFrame([], HISTORY), h.load_copies(_bar(spark, rows[:2])))
     both = h.merge_loads(one, h.load_copies(_bar(spark, rows[2:]))).collect()
     assert len(both) == 1 and both[0]["runs"] == [d2, d3] and both[0]["close"] == 2.0
+
+
+def test_tasks_do_not_grow_with_the_loads(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(bars, "ROWS_PER_TASK", 2_000, raising=False)
+    raw = jobs.raw(spark, sf001)
+    copies = stage(spark, h.load_copies(raw), "copies")
+    least = raw.count() // 4_000
+    assert least > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = h.merge_loads(spark.createDataFrame([], HISTORY), copies)
+    for table in (bars.latest_per_bar(raw), h.snapshot_history(raw), merged):
+        assert table.select(F.spark_partition_id()).distinct().count() >= least
+    stream = SnapshotStream(spark, scratch_dir)
+    stream.copies.write(copies, 0)
+    stream.compact()
+    compacted = stream.compaction.read()[0]
+    sizes = [r["count"] for r in compacted.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == h.snapshot_history(raw).count() and max(sizes) <= 4_000
