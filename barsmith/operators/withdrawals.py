@@ -1,21 +1,27 @@
 """Clean bars under another choice of loads.
 
 The best copy of a bar is a maximum: the latest load, then the larger values.
-So the best copies with and without some loads come from one grouped pass in
-which Spark folds the copies of a bar before it shuffles them.
+So the best copies with and without some loads come from one grouped pass.
+Spark sorts the rows of a task for it, so they are dealt out first, in tasks
+of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import utc_date
-from barsmith.operators.bars import OHLCV, PRICE_COLS
+from barsmith.operators.bars import BUCKET, OHLCV, PRICE_COLS, by_series_bucket
 
 _BAR = ("symbol", "interval_", "timestamp")
 
 
+def _by_bar(raw: DataFrame) -> GroupedData:
+    """The copies of each bar; rows without a timestamp are none."""
+    return by_series_bucket(raw).groupBy(*_BAR, BUCKET)
+
+
 def newest_copy(chosen: Column | None = None) -> Column:
     """The OHLCV values of a bar's best copy (among the ``chosen`` ones), as an aggregate."""
     copy = F.struct("run_date", *OHLCV)
@@ -38,7 +44,7 @@ def withdrawal(raw: DataFrame, withdrawn: Column) -> DataFrame:
     other values. The values are those after the withdrawal, NULL if removed.
     """
     stays = ~F.coalesce(withdrawn, F.lit(False))
-    both = raw.where(F.col("timestamp").isNotNull()).groupBy(*_BAR).agg(
+    both = _by_bar(raw).agg(
         newest_copy().alias("before"), newest_copy(stays).alias("after"))
     had, has = is_clean("before"), is_clean("after")
     same = F.lit(True)
@@ -60,7 +66,7 @@ def apply_changes(clean: DataFrame, changes: DataFrame) -> DataFrame:
 def with_backfill(landing: DataFrame, backfill: DataFrame) -> DataFrame:
     """Clean bars from the raw rows of both, and ``backfilled``: whether only the second has the bar."""
     rows = landing.withColumn("_new", F.lit(False)).unionByName(backfill.withColumn("_new", F.lit(True)))
-    best = rows.where(F.col("timestamp").isNotNull()).groupBy(*_BAR).agg(
+    best = _by_bar(rows).agg(
         newest_copy().alias("best"), F.min("_new").alias("backfilled"))
     return best.where(is_clean("best")).select(
         "timestamp", utc_date("timestamp").alias("dt"), *[F.col(f"best.{c}").alias(c) for c in OHLCV],

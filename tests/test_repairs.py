@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators import bars
 from barsmith.operators.bars import clean_bars
-from barsmith.operators.withdrawals import apply_changes, withdrawal
+from barsmith.operators.withdrawals import apply_changes, with_backfill, withdrawal
 from barsmith.plans import ingest, repairs
 from barsmith.plans.bars import raw
 from barsmith.plans.repairs_sql import LOAD_BACKFILL_SQL, THIN_LANDING_SQL, WITHDRAW_LOADS_SQL
@@ -72,6 +73,16 @@ def test_bars_are_removed_restored_or_reverted(spark):
     assert withdrawal(rows, F.col("run_date") == dt.date(2023, 1, 1)).count() == 0
 
 
+def test_tasks_do_not_grow_with_the_loads(spark, sf001, monkeypatch):
+    monkeypatch.setattr(bars, "ROWS_PER_TASK", 2_000)
+    rows = raw(spark, sf001)
+    least = rows.count() // 4_000
+    assert least > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    every_bar = withdrawal(rows, F.lit(True)), with_backfill(rows, rows.limit(0))
+    for table in every_bar:
+        assert table.select(F.spark_partition_id()).distinct().count() >= least
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_backfill_lands_whole_symbols(spark, data_root, scratch_dir, folder):
     data_dir = os.path.join(data_root, folder)
